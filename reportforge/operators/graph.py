@@ -23,7 +23,7 @@ Plan notes for large graphs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reportforge.session import durable
@@ -94,14 +94,15 @@ def pagerank(
         .repartition(n_part, "src")
     )
     weighted = durable(weighted)
-    state = durable(
+    damping = 1.0 - reset
+    state, stats = _save_round(
         graph_vertices(edges)
         .select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-        .repartition(n_part, "id")
+        .repartition(n_part, "id"),
+        tol,
     )
-    damping = 1.0 - reset
     rounds = 0
-    while _count_sending(state, tol) > 0:
+    while stats["sending"] > 0:
         if rounds >= max_iter:
             raise IterationLimitReached(f"PageRank did not converge in {max_iter} rounds")
         rounds += 1
@@ -112,21 +113,33 @@ def pagerank(
             .agg(F.sum(F.col("w") * F.col("delta")).alias("recv"))
         )
         new_delta = F.lit(damping) * F.coalesce(F.col("recv"), F.lit(0.0))
-        state = durable(
+        state, stats = _save_round(
             state.join(received, "id", "left").select(
                 "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")
-            )
+            ),
+            tol,
         )
-    totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
-    if not totals["n"]:
+    if not stats["n"]:
         return state.select("id", "rank")
-    scale = float(totals["n"]) / float(totals["s"])
+    scale = float(stats["n"]) / float(stats["total"])
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
 
-def _count_sending(state: DataFrame, tol: float) -> int:
-    """Materialise ``state`` and count the vertices whose delta still exceeds ``tol``."""
-    return state.agg(F.count_if(F.col("delta") > tol).alias("n")).first()["n"]
+def _save_round(state: DataFrame, tol: float) -> tuple[DataFrame, dict]:
+    """Checkpoint one round's state; the same action reports its statistics.
+
+    The statistics (vertices still sending, vertex count, rank total) are
+    observed while the checkpoint is written, so a round costs one job.
+    """
+    obs = Observation()
+    observed = state.observe(
+        obs,
+        F.count_if(F.col("delta") > tol).alias("sending"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rank").alias("total"),
+    )
+    saved = durable(observed)
+    return saved, obs.get
 
 
 def _canonical_undirected(edges: DataFrame) -> DataFrame:
