@@ -1,8 +1,8 @@
 """Zip archives: the first entry of each archive, as text lines.
 
 Archives are listed and loaded by Spark's ``binaryFile`` source, one archive
-per row, and opened on the executors with ``mapInPandas``; the archives of a
-folder are therefore spread over tasks.  Entry names are data: nothing is
+per row, and opened on the executors with ``mapInPandas`` in the scan's own
+tasks; the archives of a folder are spread over tasks by size.  Entry names are data: nothing is
 ever written under an entry's name.  A damaged archive yields one row with
 its error instead of failing the job.
 """
@@ -79,9 +79,9 @@ def read_zip_entries(spark: SparkSession, path: str, pattern: str = "*.zip") ->
     A damaged archive gives one row with ``error`` set and no line.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    n = max(1, spark.sparkContext.defaultParallelism)
-    spread = files.select("path", "content").repartition(n, "path")
-    return spread.mapInPandas(first_entry_reader(), ZIP_LINES_SCHEMA)
+    # The binaryFile scan already packs archives into tasks by size
+    # (spark.sql.files.maxPartitionBytes), so the bytes are never shuffled.
+    return files.select("path", "content").mapInPandas(first_entry_reader(), ZIP_LINES_SCHEMA)
 
 
 def ingest_zip(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
