@@ -79,14 +79,17 @@ def _word2vec(size: int, min_count: int, seed: int, input_col: str, output_col:
 def keyword_embeddings_model(lists: DataFrame, size: int = 5, min_count: int = 0, seed: int = 5):
     """Fit a word-vector model on the ``keywords`` lists of ``lists``.
 
-    Training rows are hash-partitioned by id and sorted within partitions, so
-    the same input and seed give the same vectors whatever the upstream
-    partitioning; training runs in as many tasks as there are partitions.
+    Spark's Word2Vec reshuffles its input into ``numPartitions`` pieces and
+    sums their updates, and the shuffle's fetch order varies from run to run,
+    so only single-partition training is reproducible.  The training rows are
+    therefore put in one partition sorted by id: the same input and seed give
+    the same vectors on any cluster.  The lists are per-user and per-item
+    dimension rows (one short list each), and the model's vocabulary lives on
+    the driver in any case, as Spark ML's Word2Vec keeps it there.
     """
-    n = lists.sparkSession.sparkContext.defaultParallelism
     key = lists.columns[0]
-    ordered = lists.repartition(n, key).sortWithinPartitions(key)
-    return _word2vec(size, min_count, seed, "keywords", "vector", n).fit(ordered)
+    ordered = lists.repartition(1).sortWithinPartitions(key)
+    return _word2vec(size, min_count, seed, "keywords", "vector", 1).fit(ordered)
 
 
 def embed(lists: DataFrame, model) -> DataFrame:
