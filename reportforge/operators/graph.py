@@ -10,9 +10,11 @@ Plan notes for large graphs:
 
 * Degrees are plain grouped counts with map-side partial aggregation, so a hub
   target costs one partial row per task.
-* PageRank keeps the weighted edge list hash-partitioned by ``src`` and the
-  vertex state by ``id`` with the same partition count, so each round shuffles
-  only the messages, which are combined per target before the exchange.
+* PageRank keeps the weighted edge list hash-partitioned by ``(src, salt)``
+  and the vertex state by ``id``; each round shuffles only the senders' state
+  rows and the messages, which are combined per target before the exchange.
+  A source with a large share of the edges is salted over several groups, so
+  its edge list never sits in one task.
 * Components use the large-star / small-star rounds of Kiveris et al.
   ("Connected Components in MapReduce and Beyond", 2014): the number of
   rounds grows with log(n), not with the diameter, so long chains converge.
@@ -26,12 +28,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reportforge.session import durable
+from reportforge.session import bucketed_table, drop_table_entry, durable
 
 # PageRank defaults: convergence tolerance on a vertex's change and reset probability.
 PAGERANK_TOL = 1e-4
 PAGERANK_RESET = 0.15
 
+# Salt groups per shuffle partition that a hub's edges may fill: a source
+# holding more than 1 / (this * partitions) of the distinct edges is split.
+HUB_GROUPS_PER_PARTITION = 4
+
 
 class IterationLimitReached(RuntimeError):
     """An iterative graph job hit its round cap before converging."""
@@ -69,6 +75,7 @@ def pagerank(
     tol: float = PAGERANK_TOL,
     reset: float = PAGERANK_RESET,
     max_iter: int = 500,
+    hub_edges: int | None = None,
 ) -> DataFrame:
     """Delta PageRank run until no vertex changes by more than ``tol``.
 
@@ -77,23 +84,27 @@ def pagerank(
     a receiver's new delta is ``(1 - reset)`` times what it received and is
     added to its rank, every other delta becomes 0.  When nothing is sent, the
     ranks are scaled to sum to the number of vertices.  Raises
-    ``IterationLimitReached`` after ``max_iter`` rounds.
+    ``IterationLimitReached`` after ``max_iter`` rounds.  ``hub_edges`` caps
+    the distinct edges of one source handled as one group (see
+    ``_weighted_edges``); it changes the work layout, never the ranks.
 
     Each round's state is computed once (persisted, then checkpointed) and
     written to the reliable checkpoint folder; that truncates the plan, which
     would otherwise double every round, and bounds what a lost executor costs
-    to one round.
+    to one round.  The weighted edge list is written once as a bucketed
+    table, so a round moves only the senders' state and the messages.
     """
     n_part = _partitions(edges)
-    out_degree = vertex_degrees(edges, "out").withColumnRenamed("id", "src")
-    weighted = (
-        edges.groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("mult"))
-        .join(out_degree, "src")
-        .select("src", "dst", (F.col("mult") / F.col("degree")).alias("w"))
-        .repartition(n_part, "src")
-    )
-    weighted = durable(weighted)
+    weighted, hubs, table = _weighted_edges(edges, n_part, hub_edges)
+    try:
+        return _pagerank_rounds(edges, weighted, hubs, n_part, tol, reset, max_iter)
+    finally:
+        drop_table_entry(edges.sparkSession, table)
+
+
+def _pagerank_rounds(
+    edges: DataFrame, weighted: DataFrame, hubs: DataFrame, n_part: int, tol: float, reset: float, max_iter: int
+) -> DataFrame:
     damping = 1.0 - reset
     state, stats = _save_round(
         graph_vertices(edges)
@@ -107,8 +118,15 @@ def pagerank(
             raise IterationLimitReached(f"PageRank did not converge in {max_iter} rounds")
         rounds += 1
         active = state.filter(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
+        # A hub's state row is copied once per salt of its edges; ``hubs`` has
+        # at most HUB_GROUPS_PER_PARTITION * n_part rows by construction.
+        salted = active.join(F.broadcast(hubs), "src", "left").select(
+            "src",
+            "delta",
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
+        )
         received = (
-            weighted.join(active, "src")
+            weighted.join(salted, ["src", "salt"])
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("w") * F.col("delta")).alias("recv"))
         )
@@ -125,6 +143,44 @@ def pagerank(
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
 
+def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tuple[DataFrame, DataFrame, str]:
+    """The distinct edges with their weights, salted and partitioned for the rounds.
+
+    Returns ``(weighted, hubs, table)``.  ``weighted`` holds
+    ``(src, dst, w, salt)`` with ``w`` = multiplicity / out-degree, written
+    once as the catalog table ``table`` bucketed by ``(src, salt)``, so the
+    rounds never shuffle it.  A source with more than ``hub_edges`` distinct targets
+    (default: the distinct edge count over ``HUB_GROUPS_PER_PARTITION`` times
+    the partition count) is a hub: its edges are spread over ``salts`` groups
+    of about ``hub_edges`` edges each, so no task holds a hub's whole edge
+    list.  ``hubs`` is ``(src, salts)``; it has at most
+    ``HUB_GROUPS_PER_PARTITION * n_part`` rows when ``hub_edges`` is the
+    default, since every hub owns more than ``hub_edges`` edges.
+    """
+    out_degree = vertex_degrees(edges, "out").withColumnRenamed("id", "src")
+    obs = Observation()
+    pairs = durable(
+        edges.groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("mult"))
+        .join(out_degree, "src")
+        .select("src", "dst", (F.col("mult") / F.col("degree")).alias("w"))
+        .observe(obs, F.count(F.lit(1)).alias("m"))
+    )
+    if hub_edges is None:
+        m = int(obs.get["m"] or 0)
+        hub_edges = max(1, -(-m // (HUB_GROUPS_PER_PARTITION * n_part)))
+    hubs = durable(
+        pairs.groupBy("src")
+        .agg(F.count(F.lit(1)).alias("fan"))
+        .filter(F.col("fan") > hub_edges)
+        .select("src", F.ceil(F.col("fan") / F.lit(hub_edges)).cast("int").alias("salts"))
+    )
+    salt = F.pmod(F.xxhash64("dst"), F.coalesce(F.col("salts"), F.lit(1))).cast("int")
+    salted = pairs.join(F.broadcast(hubs), "src", "left").select("src", "dst", "w", salt.alias("salt"))
+    weighted, table = bucketed_table(salted, ["src", "salt"], n_part, "pagerank-edges")
+    return weighted, hubs, table
+
+
 def _save_round(state: DataFrame, tol: float) -> tuple[DataFrame, dict]:
     """Checkpoint one round's state; the same action reports its statistics.
 

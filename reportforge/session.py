@@ -55,3 +55,28 @@ def durable(df: DataFrame) -> DataFrame:
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
     return saved
+
+
+def bucketed_table(df: DataFrame, keys: list[str], buckets: int, label: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as a Parquet table bucketed by ``keys`` and read it back.
+
+    The files go to a new folder under the shared checkpoint root.  Unlike a
+    checkpoint, a bucketed table tells the planner how it is partitioned, so
+    a table joined on ``keys`` in every round of an iterative job is never
+    shuffled again; only the other side moves.  Returns the DataFrame and the
+    catalog name to pass to :func:`drop_table_entry` when the job is done.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    name = f"reportforge_{label.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, *keys).format("parquet").option("path", path).saveAsTable(name)
+    return spark.table(name), name
+
+
+def drop_table_entry(spark: SparkSession, name: str) -> None:
+    """Remove a table written by :func:`bucketed_table` from the catalog.
+
+    The table is external, so its files stay in the checkpoint folder with
+    the job's other checkpoints.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

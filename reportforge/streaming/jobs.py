@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reportforge.functions.text import tokens
 from reportforge.operators import text as text_ops
+from reportforge.operators.lookup import broadcast_if_small
 from reportforge.operators.trips import HEADER_ID
 from reportforge.sources.tables import (
     CORPUS_LINE_SCHEMA,
@@ -62,10 +63,10 @@ def sentiment_frame(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Running positive/negative token occurrence counts.
 
     Each micro-batch's tokens are joined to the static lexicon (a stream-static
-    join; the lexicon is a small dictionary table) and counted per polarity.
+    join; the lexicon is broadcast after its size is checked) and counted per polarity.
     """
     toks = lines.select(F.explode(tokens(F.col("line"))).alias("word"))
-    hits = toks.join(F.broadcast(lexicon), "word", "inner")
+    hits = toks.join(broadcast_if_small(lexicon), "word", "inner")
     return hits.groupBy("polarity").agg(F.count(F.lit(1)).alias("n"))
 
 

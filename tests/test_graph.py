@@ -89,6 +89,17 @@ def test_pagerank_matches_brute_force(spark, seed):
         assert got[v] == pytest.approx(want[v], abs=1e-9)
 
 
+def test_pagerank_splits_hub_sources(spark):
+    # vertex 0 points at 60 targets, which point back at a few vertices
+    pairs = [(0, i) for i in range(1, 61)] + [(i, i % 3) for i in range(1, 61)] + [(0, 5), (7, 7)]
+    want = brute_pagerank(pairs)
+    for hub_edges in (None, 4):
+        got = {r["id"]: r["rank"] for r in ops.pagerank(edges_frame(spark, pairs), hub_edges=hub_edges).collect()}
+        assert got.keys() == want.keys()
+        for v in want:
+            assert got[v] == pytest.approx(want[v], abs=1e-9)
+
+
 def test_pagerank_round_cap_raises(spark):
     with pytest.raises(ops.IterationLimitReached):
         ops.pagerank(edges_frame(spark, EXAMPLE), max_iter=2).collect()
