@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportforge.operators import graph as ops
@@ -75,10 +75,11 @@ def graph_report(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     edges = durable(_links(spark, base_dir))
 
     def rows(df: DataFrame, section: str, value: str, order: list) -> DataFrame:
+        # The window numbers only the k rows left after the top-k limit.
         ranked = df.orderBy(*order).limit(k)
         return ranked.select(
             F.lit(section).alias("section"),
-            F.lit(0).alias("position"),
+            F.row_number().over(Window.orderBy(*order)).alias("position"),
             F.col("id").cast("bigint").alias("id"),
             F.col(value).cast("double").alias("value"),
         )

@@ -169,3 +169,20 @@ def test_pagerank_reference_sql(spark, tmp_path):
     edges_frame(spark, pairs).write.parquet(str(tmp_path / "links.parquet"))
     got = ops.pagerank(spark.read.parquet(str(tmp_path / "links.parquet")))
     assert_same_rows(got, str(tmp_path), ops.PAGERANK_ALL_SQL)
+
+
+def test_graph_report_sections(spark, tmp_path):
+    from reportforge.plans import graph_reports
+
+    edges_frame(spark, EXAMPLE).write.parquet(str(tmp_path / "links.parquet"))
+    rows = graph_reports.graph_report(spark, str(tmp_path)).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["section"], []).append(r)
+    assert by["vertices"][0]["value"] == 7 and by["edges"][0]["value"] == 8
+    assert [(r["position"], r["id"]) for r in sorted(by["pagerank"], key=lambda r: r["position"])] == [
+        (1, 7), (2, 2), (3, 1), (4, 3), (5, 4)
+    ]
+    assert {(r["id"], r["value"]) for r in by["components"]} == {(1, 4.0), (5, 2.0), (7, 1.0)}
+    assert by["component_count"][0]["value"] == 3
+    assert sorted(r["id"] for r in by["triangles"] if r["value"] == 1) == [1, 2, 3]
