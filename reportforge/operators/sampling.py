@@ -75,6 +75,28 @@ def split_rows(df: DataFrame, key: Column, train_fraction: float = 0.8, seed: in
     )
 
 
+def weighted_split(df: DataFrame, key: Column, weights, seed: int = 5) -> DataFrame:
+    """Add ``split`` = the index of the part each row falls in, for any list of weights.
+
+    Weights are normalised to sum to 1 and laid out in order on [0, 1); a
+    row's hashed key picks its part, so copies of a key share a part and a
+    zero weight leaves its part empty (``[8, 0, 2]`` fills parts 0 and 2).
+    """
+    weights = [float(w) for w in weights]
+    if not weights or min(weights) < 0 or sum(weights) <= 0:
+        raise ValueError("weights must be non-negative with a positive sum")
+    total = sum(weights)
+    bounds, acc = [], 0.0
+    for w in weights[:-1]:
+        acc += w / total
+        bounds.append(acc)
+    u = hash_unit(key, seed)
+    part = F.lit(len(weights) - 1)
+    for i in reversed(range(len(bounds))):
+        part = F.when(u < F.lit(bounds[i]), F.lit(i)).otherwise(part)
+    return df.withColumn("split", part.cast("int"))
+
+
 def rating_split(ratings: DataFrame, train_fraction: float = 0.8, seed: int = 5) -> DataFrame:
     """Ratings with their side of the 80/20 split keyed by ``user_id:item_id``."""
     return split_rows(ratings, pair_key(F.col("user_id"), F.col("item_id")), train_fraction, seed)
@@ -85,7 +107,7 @@ def split_sizes(split: DataFrame) -> DataFrame:
     return split.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
 
 
-__all__ = ["hash_unit", "sample_rows", "split_rows", "rating_split", "split_sizes"]
+__all__ = ["hash_unit", "sample_rows", "split_rows", "weighted_split", "rating_split", "split_sizes"]
 
 RATING_SPLIT_SQL = """
 SELECT user_id, item_id, rating,

@@ -112,6 +112,18 @@ def token_counts(lines: DataFrame, min_len: int = 0) -> DataFrame:
     return toks.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def tag_tokens(tokens_df: DataFrame, lexicon: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach each token's lexicon entry (exact, case-sensitive match on ``token``).
+
+    ``how='inner'`` keeps tagged tokens only; ``how='left'`` keeps every token
+    with NULL lexicon columns when it is not listed.  The lexicon is broadcast
+    after its size is checked.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unknown join mode {how!r}")
+    return tokens_df.join(broadcast_if_small(lexicon.withColumnRenamed("word", "token")), "token", how)
+
+
 def sentiment_totals(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Corpus-wide positive and negative token occurrences; a polarity without hits has no row."""
     counts = token_counts(lines)

@@ -19,7 +19,7 @@ from reportforge.operators import sampling as sa
 from reportforge.operators.metrics import classification_metrics, confusion_counts, rmse
 from reportforge.operators.ratings import top_items_with_support
 from reportforge.operators.relational import column_summary
-from reportforge.session import read_table
+from reportforge.session import durable, read_table
 
 # Cluster counts tried by the k-means cost sweep.
 KMEANS_SWEEP_KS = (2, 5, 7, 10, 20, 40, 60, 100, 200, 400)
@@ -218,9 +218,8 @@ def profile_recommendation_study(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Collect a small report (a few dozen rows) into a new local table."""
-    rows = df.collect()
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    """Compute the report once into the checkpoint folder, while its inputs are cached."""
+    return durable(df)
 
 
 # ---- species classifiers and clustering ------------------------------------------

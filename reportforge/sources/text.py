@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # File suffixes of the compression codecs Spark's text reader decodes, chosen by
@@ -37,3 +37,22 @@ def ingest_compressed(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = scan_text(spark, path)
     return lines.select(strip_codec_suffix(F.col("file_name")).alias("file_name"), "line")
+
+
+def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
+    """(list_name, line_no, line): every line of the word-list files under ``path``.
+
+    ``list_name`` is the file's base name and ``line_no`` the 1-based line
+    number within it, so the lexicon builders can apply "the last line wins".
+    Lines keep their text as read (Spark cuts them at LF, CR or CRLF).  The
+    file order comes from each split's start offset and the read order inside
+    the split; numbering runs one task per file, which suits dictionary files.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("list_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    order = Window.partitionBy("list_name").orderBy("_block", "_seq")
+    return lines.select("list_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")

@@ -225,3 +225,18 @@ def test_feature_assembly_keeps_repeats(spark, sf001):
     rows = fe.measurement_rows(read_table(spark, sf001, "measurements"))
     full = read_table(spark, sf001, "measurements").dropna(subset=["f1", "f2", "f3", "f4"])
     assert rows.count() == full.count()
+
+
+def test_weighted_split_parts(spark, sf001):
+    from reportforge.functions.splits import pair_key
+    from reportforge.operators import sampling
+
+    ratings = read_table(spark, sf001, "profile_ratings")
+    key = pair_key(F.col("user_id"), F.col("item_id"))
+    parts = sampling.weighted_split(ratings, key, [8, 0, 2]).groupBy("split").count().collect()
+    assert {r["split"] for r in parts} <= {0, 2}
+    two = sampling.weighted_split(ratings, key, [0.8, 0.2]).select("user_id", "item_id", "split").collect()
+    for r in two:
+        assert (r["split"] == 0) == md5_train(f"{r['user_id']}:{r['item_id']}")
+    with pytest.raises(ValueError):
+        sampling.weighted_split(ratings, key, [0, 0])
