@@ -78,6 +78,16 @@ def test_als_rank_search_marks_one_best(spark, sf001):
     best = [r for r in rows if r["is_best"]]
     assert len(best) == 1
     assert best[0]["rmse"] == min(r["rmse"] for r in rows)
+    ratings = read_table(spark, sf001, "profile_ratings").collect()
+    train = [r for r in ratings if md5_train(f"{r['user_id']}:{r['item_id']}")]
+    mean = sum(r["rating"] for r in train) / len(train)
+    users, items = {r["user_id"] for r in train}, {r["item_id"] for r in train}
+    scored = [
+        r for r in ratings
+        if not md5_train(f"{r['user_id']}:{r['item_id']}") and r["user_id"] in users and r["item_id"] in items
+    ]
+    base = math.sqrt(sum((mean - r["rating"]) ** 2 for r in scored) / len(scored))
+    assert all(math.isfinite(r["rmse"]) and r["rmse"] < base for r in rows)
 
 
 @pytest.mark.parametrize("job", [model_jobs.species_decision_tree, model_jobs.species_random_forest])
