@@ -227,9 +227,14 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    multi = e.groupBy("a").count().filter(F.col("count") > 1)
-    inner = e.select(F.col("b").alias("a")).join(e.select("a"), "a", "left_semi")
-    return multi.isEmpty() and inner.isEmpty()
+    # A star forest: no vertex links to two smaller ones, and no vertex is
+    # both a leaf (larger end) and a centre (smaller end).  One aggregate per
+    # vertex answers both, combined map-side, in a single job.
+    roles = e.select(F.col("a").alias("v"), F.lit(1).alias("as_a"), F.lit(0).alias("as_b")).unionByName(
+        e.select(F.col("b").alias("v"), F.lit(0).alias("as_a"), F.lit(1).alias("as_b"))
+    )
+    per_vertex = roles.groupBy("v").agg(F.sum("as_a").alias("na"), F.sum("as_b").alias("nb"))
+    return per_vertex.filter((F.col("na") > 1) | ((F.col("na") > 0) & (F.col("nb") > 0))).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
