@@ -34,6 +34,9 @@ from reportforge.session import bucketed_table, drop_table_entry, durable
 PAGERANK_TOL = 1e-4
 PAGERANK_RESET = 0.15
 
+# PageRank rounds chained into one job between checkpoints of the state.
+ROUNDS_PER_JOB = 4
+
 # Salt groups per shuffle partition that a hub's edges may fill: a source
 # holding more than 1 / (this * partitions) of the distinct edges is split.
 HUB_GROUPS_PER_PARTITION = 4
@@ -88,11 +91,12 @@ def pagerank(
     the distinct edges of one source handled as one group (see
     ``_weighted_edges``); it changes the work layout, never the ranks.
 
-    Each round's state is computed once (persisted, then checkpointed) and
-    written to the reliable checkpoint folder; that truncates the plan, which
-    would otherwise double every round, and bounds what a lost executor costs
-    to one round.  The weighted edge list is written once as a bucketed
-    table, so a round moves only the senders' state and the messages.
+    Rounds are chained ``ROUNDS_PER_JOB`` at a time into one job, whose
+    result is persisted and written to the reliable checkpoint folder; that
+    truncates the plan and bounds what a lost executor costs to one batch of
+    rounds.  Per-round observations keep the exact round count.  The weighted
+    edge list is written once as a bucketed table, so a round moves only the
+    vertex state and the combined messages.
     """
     n_part = _partitions(edges)
     weighted, hubs, table = _weighted_edges(edges, n_part, hub_edges)
@@ -106,43 +110,93 @@ def _pagerank_rounds(
     edges: DataFrame, weighted: DataFrame, hubs: DataFrame, n_part: int, tol: float, reset: float, max_iter: int
 ) -> DataFrame:
     damping = 1.0 - reset
-    state, stats = _save_round(
-        graph_vertices(edges)
-        .select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-        .repartition(n_part, "id"),
-        tol,
+    obs = _round_observation()
+    state = durable(
+        _observed(
+            graph_vertices(edges).select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")),
+            obs,
+            tol,
+        )
     )
+    stats = obs.get
     rounds = 0
     while stats["sending"] > 0:
-        if rounds >= max_iter:
-            raise IterationLimitReached(f"PageRank did not converge in {max_iter} rounds")
-        rounds += 1
-        active = state.filter(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
-        # A hub's state row is copied once per salt of its edges; ``hubs`` has
-        # at most HUB_GROUPS_PER_PARTITION * n_part rows by construction.
-        salted = active.join(F.broadcast(hubs), "src", "left").select(
-            "src",
-            "delta",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
-        )
-        received = (
-            weighted.join(salted, ["src", "salt"])
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("w") * F.col("delta")).alias("recv"))
-        )
-        new_delta = F.lit(damping) * F.coalesce(F.col("recv"), F.lit(0.0))
-        state, stats = _save_round(
-            state.join(received, "id", "left").select(
-                "id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")
-            ),
-            tol,
-        )
+        # Chain a few rounds into one plan and one job; the plan reads each
+        # state once, so it grows linearly.  Rounds after convergence change
+        # nothing, so a batch may safely run past it.
+        batch = []
+        current = state
+        for _ in range(ROUNDS_PER_JOB):
+            o = _round_observation()
+            current = _observed(_pagerank_round(current, weighted, hubs, tol, damping), o, tol)
+            batch.append(o)
+        state = durable(current)
+        for o in batch:
+            if stats["sending"] == 0:
+                break
+            if rounds >= max_iter:
+                raise IterationLimitReached(f"PageRank did not converge in {max_iter} rounds")
+            rounds += 1
+            stats = o.get
     if not stats["n"]:
         return state.select("id", "rank")
     scale = float(stats["n"]) / float(stats["total"])
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
 
+def _pagerank_round(state: DataFrame, weighted: DataFrame, hubs: DataFrame, tol: float, damping: float) -> DataFrame:
+    """One delta-PageRank round; ``state`` is read once.
+
+    Every vertex row meets its out-edges only when it is sending (its delta
+    exceeds ``tol``); a hub's row is copied once per salt of its edges, and
+    ``hubs`` has at most HUB_GROUPS_PER_PARTITION * partitions rows by
+    construction.  Each joined row emits the vertex's own rank and one
+    message; one grouped aggregate per vertex then takes the rank (all copies
+    are equal) and sums the messages, combining both map-side.
+    """
+    salted = (
+        state.withColumnRenamed("id", "src")
+        .join(F.broadcast(hubs), "src", "left")
+        .select(
+            "src",
+            "rank",
+            "delta",
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
+        )
+    )
+    e = weighted.select(
+        F.col("src").alias("e_src"), F.col("salt").alias("e_salt"), "dst", "w"
+    )
+    on = (
+        (F.col("src") == F.col("e_src"))
+        & (F.col("salt") == F.col("e_salt"))
+        & (F.col("delta") > F.lit(tol))
+    )
+    joined = salted.join(e, on, "left")
+    own = F.struct(F.col("src").alias("id"), F.col("rank").alias("rank"), F.lit(None).cast("double").alias("msg"))
+    sent = F.struct(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"), (F.col("w") * F.col("delta")).alias("msg"))
+    parts = joined.select(
+        F.explode(F.when(F.col("dst").isNull(), F.array(own)).otherwise(F.array(own, sent))).alias("p")
+    ).select("p.*")
+    totals = parts.groupBy("id").agg(F.max("rank").alias("rank"), F.sum("msg").alias("recv"))
+    new_delta = F.lit(damping) * F.coalesce(F.col("recv"), F.lit(0.0))
+    return totals.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
+
+
+def _round_observation() -> Observation:
+    return Observation()
+
+
+def _observed(state: DataFrame, obs: Observation, tol: float) -> DataFrame:
+    """``state`` reporting (vertices still sending, vertex count, rank total) to ``obs``."""
+    return state.observe(
+        obs,
+        F.count_if(F.col("delta") > tol).alias("sending"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rank").alias("total"),
+    )
+
+
 def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tuple[DataFrame, DataFrame, str]:
     """The distinct edges with their weights, salted and partitioned for the rounds.
 
@@ -181,23 +235,6 @@ def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tup
     return weighted, hubs, table
 
 
-def _save_round(state: DataFrame, tol: float) -> tuple[DataFrame, dict]:
-    """Checkpoint one round's state; the same action reports its statistics.
-
-    The statistics (vertices still sending, vertex count, rank total) are
-    observed while the checkpoint is written, so a round costs one job.
-    """
-    obs = Observation()
-    observed = state.observe(
-        obs,
-        F.count_if(F.col("delta") > tol).alias("sending"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("rank").alias("total"),
-    )
-    saved = durable(observed)
-    return saved, obs.get
-
-
 def _canonical_undirected(edges: DataFrame) -> DataFrame:
     """Distinct undirected edges ``(a, b)`` with ``a > b``; loops dropped."""
     return (
