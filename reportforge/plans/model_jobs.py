@@ -19,7 +19,7 @@ from reportforge.operators import sampling as sa
 from reportforge.operators.metrics import classification_metrics, confusion_counts, rmse
 from reportforge.operators.ratings import top_items_with_support
 from reportforge.operators.relational import column_summary
-from reportforge.session import durable, read_table
+from reportforge.session import durable, read_table, run_concurrently
 
 # Cluster counts tried by the k-means cost sweep.
 KMEANS_SWEEP_KS = (2, 5, 7, 10, 20, 40, 60, 100, 200, 400)
@@ -272,13 +272,18 @@ def species_classifier_comparison(spark: SparkSession, base_dir: str) -> DataFra
     """
     data = _labelled(spark, base_dir)
     data = fe.pca_model(data, 3).transform(data).cache()
+    def evaluate(kind: str, feats: str, column: str) -> tuple:
+        m = classification_metrics(_fit_and_score(data, kind, column)).first()
+        return kind, feats, m["accuracy"], m["weighted_precision"], m["weighted_f1"]
+
     try:
-        parts = []
-        for kind in ("decision_tree", "random_forest"):
-            for feats, column in (("raw", "features"), ("pca", "pca")):
-                scored = _fit_and_score(data, kind, column)
-                m = classification_metrics(scored).first()
-                parts.append((kind, feats, m["accuracy"], m["weighted_precision"], m["weighted_f1"]))
+        parts = run_concurrently(
+            [
+                lambda kind=kind, feats=feats, column=column: evaluate(kind, feats, column)
+                for kind in ("decision_tree", "random_forest")
+                for feats, column in (("raw", "features"), ("pca", "pca"))
+            ]
+        )
     finally:
         data.unpersist()
     return spark.createDataFrame(
@@ -299,18 +304,19 @@ def kmeans_clusters(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame
 def kmeans_cost_sweep(spark: SparkSession, base_dir: str, ks: Sequence[int] = KMEANS_SWEEP_KS) -> DataFrame:
     """k-means cost for each k in ``ks`` with the lowest marked (smallest k on a tie).
 
-    The feature rows are cached once for all fits.  The cost is recomputed from
+    The feature rows are cached once for all fits, which run side by side.  The cost is recomputed from
     the returned centres, so it is the true cost of what the model outputs.
     """
     rows = fe.assemble_features(_measurements(spark, base_dir), fe.MEASUREMENT_COLUMNS).cache()
+    def evaluate(k: int) -> tuple[int, int, float]:
+        model = mo.fit_kmeans(rows, k)
+        cost = mo.assign_clusters(rows, model, fe.MEASUREMENT_COLUMNS).agg(
+            F.sum("sq_distance").alias("w")
+        ).first()["w"]
+        return int(k), len(model.clusterCenters()), float(cost or 0.0)
+
     try:
-        results = []
-        for k in ks:
-            model = mo.fit_kmeans(rows, k)
-            cost = mo.assign_clusters(rows, model, fe.MEASUREMENT_COLUMNS).agg(
-                F.sum("sq_distance").alias("w")
-            ).first()["w"]
-            results.append((int(k), len(model.clusterCenters()), float(cost or 0.0)))
+        results = run_concurrently([lambda k=k: evaluate(k) for k in ks])
     finally:
         rows.unpersist()
     best = min(range(len(results)), key=lambda i: (results[i][2], results[i][0]))

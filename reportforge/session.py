@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
+# Independent model fits submitted at once from driver threads.
+CONCURRENT_FITS = 4
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet`` with its declared schema."""
@@ -80,3 +88,16 @@ def drop_table_entry(spark: SparkSession, name: str) -> None:
     the job's other checkpoints.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], workers: int = CONCURRENT_FITS) -> list[T]:
+    """Run independent Spark jobs (model fits, evaluations) from a few driver threads.
+
+    Spark schedules the jobs side by side, so small fits fill the cluster
+    together instead of one after another.  Results come back in task order,
+    and each task stays deterministic on its own seed.
+    """
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return list(pool.map(lambda task: task(), tasks))
