@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportforge.functions.parsing import keyword_ids_in_order, keyword_ids_numeric
+from reportforge.session import run_concurrently
 
 MEASUREMENT_COLUMNS = ("f1", "f2", "f3", "f4")
 
@@ -102,8 +103,14 @@ def keyword_embeddings(user_keywords: DataFrame, items: DataFrame, size: int = 5
     """(kind, id, vector) for every user and item from two separate word-vector models."""
     users = user_keyword_lists(user_keywords)
     item_lists = item_keyword_lists(items)
-    user_vecs = embed(users, keyword_embeddings_model(users, size, 0, seed))
-    item_vecs = embed(item_lists, keyword_embeddings_model(item_lists, size, 0, seed))
+    user_model, item_model = run_concurrently(
+        [
+            lambda: keyword_embeddings_model(users, size, 0, seed),
+            lambda: keyword_embeddings_model(item_lists, size, 0, seed),
+        ]
+    )
+    user_vecs = embed(users, user_model)
+    item_vecs = embed(item_lists, item_model)
     return user_vecs.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "vector").unionByName(
         item_vecs.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "vector")
     )

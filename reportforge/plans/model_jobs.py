@@ -111,8 +111,12 @@ def gbt_acceptance_scored(
     rows = fe.interaction_features(rec_log, user_keywords, items)
     users = fe.user_keyword_lists(user_keywords)
     item_lists = fe.item_keyword_lists(items)
-    user_model = fe.keyword_embeddings_model(users, 5, 0, seed)
-    item_model = fe.keyword_embeddings_model(item_lists, 5, 0, seed)
+    user_model, item_model = run_concurrently(
+        [
+            lambda: fe.keyword_embeddings_model(users, 5, 0, seed),
+            lambda: fe.keyword_embeddings_model(item_lists, 5, 0, seed),
+        ]
+    )
     user_vec = user_model.transform(users).select("user_id", col("vector").alias("user_vec"))
     item_vec = item_model.transform(item_lists).select("item_id", col("vector").alias("item_vec"))
     data = rows.join(item_vec, "item_id").join(user_vec, "user_id")
