@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportforge.operators import graph as ops
-from reportforge.session import durable, read_table
+from reportforge.session import durable, read_table, run_concurrently
 
 
 def _links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,9 +108,11 @@ def graph_report(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
                 )
             )
         )
-    ranks = ops.pagerank(edges)
+    # The two iterative jobs are independent; their rounds run side by side.
+    ranks, comps = run_concurrently(
+        [lambda: ops.pagerank(edges), lambda: durable(ops.connected_components(edges))]
+    )
     parts.append(rows(ranks, "pagerank", "rank", [F.col("rank").desc(), F.col("id")]))
-    comps = durable(ops.connected_components(edges))
     sizes = comps.groupBy(F.col("component").alias("id")).agg(F.count(F.lit(1)).alias("size"))
     parts.append(rows(sizes, "components", "size", [F.col("size").desc(), F.col("id")]))
     parts.append(
