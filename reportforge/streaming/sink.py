@@ -5,7 +5,8 @@ Every micro-batch writes the rows it changed into its own partition
 re-run after a failure.  Readers take, for each key, the row of the highest
 batch id, which is the current value.  Writes never touch earlier batches,
 so a failed batch leaves the table exactly as the last committed batch left
-it; ``compact`` folds the history into one snapshot when it grows.
+it; ``snapshot`` writes the current rows once to a new folder when the
+history grows long, for readers that want a plain table.
 """
 
 from __future__ import annotations
@@ -65,3 +66,13 @@ def run_available(
         .start()
     )
     query.awaitTermination()
+
+
+def snapshot(spark: SparkSession, table_path: str, keys: Sequence[str], dest: str) -> DataFrame:
+    """Write the table's current rows (one per key) to ``dest`` and read them back.
+
+    ``dest`` must not exist.  The batch folders of ``table_path`` are left as
+    they are, so a running stream keeps writing to them.
+    """
+    read_current(spark, table_path, keys).write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)

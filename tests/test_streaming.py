@@ -15,7 +15,7 @@ from reportforge.operators import trips as trip_ops
 from reportforge.session import read_table
 from reportforge.sources.tables import TRIP_COLUMNS
 from reportforge.streaming import jobs
-from reportforge.streaming.sink import batch_writer, read_current
+from reportforge.streaming.sink import batch_writer, read_current, snapshot
 from tests.conftest import normalise
 
 
@@ -109,3 +109,12 @@ def test_replayed_batch_overwrites_its_own_output(spark, tmp_path):
     write(spark.createDataFrame([("a", 2)], "k string, n bigint"), 1)
     write(spark.createDataFrame([("a", 3), ("c", 1)], "k string, n bigint"), 1)
     assert rows(read_current(spark, table, ["k"])) == [("a", 3), ("b", 1), ("c", 1)]
+
+
+def test_snapshot_holds_current_rows(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write = batch_writer(table)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n bigint"), 0)
+    write(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
+    snap = snapshot(spark, table, ["k"], str(tmp_path / "snap"))
+    assert rows(snap) == [("a", 5), ("b", 1)]
