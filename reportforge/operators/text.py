@@ -155,6 +155,17 @@ def word_length_profile(lines: DataFrame, lexicon: DataFrame, min_len: int = MIN
     return profile.filter((F.col("n_words") > 0) | (F.col("n_palindromes") > 0))
 
 
+def untagged_tokens(lines: DataFrame, lexicon: DataFrame, min_len: int = MIN_WORD_LENGTH) -> DataFrame:
+    """(token, n): occurrences of each token of ``min_len``+ code points with no part of speech.
+
+    A coverage audit of the lexicon: the frequent words it misses.  Token
+    counts are combined map-side first, then anti-joined to the tagged words.
+    """
+    counts = token_counts(lines, min_len)
+    tagged = lexicon.filter(F.col("pos").isNotNull()).select(F.col("word").alias("token"))
+    return counts.join(broadcast_if_small(tagged), "token", "left_anti").select("token", "n")
+
+
 # Reference SQL (DuckDB dialect) over tables named corpus_lines and word_lists.
 POLARITY_LEXICON_SQL = r"""
 WITH w AS (
@@ -219,3 +230,11 @@ SELECT CAST(length(token) AS INTEGER) AS length,
 FROM m GROUP BY 1
 HAVING SUM(CASE WHEN tagged THEN 1 ELSE 0 END) > 0 OR SUM(CASE WHEN pal THEN 1 ELSE 0 END) > 0
 """
+
+UNTAGGED_TOKENS_SQL = f"""
+WITH t AS ({_TOKENS_SQL}), lex AS ({POS_LEXICON_SQL})
+SELECT t.token, COUNT(*) AS n FROM t
+WHERE length(t.token) >= 5
+  AND NOT EXISTS (SELECT 1 FROM lex WHERE lex.word = t.token AND lex.pos IS NOT NULL)
+GROUP BY t.token
+"""

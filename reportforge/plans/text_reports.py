@@ -39,3 +39,9 @@ def word_length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per word length: tagged token count and palindrome count."""
     lexicon = ops.pos_lexicon(read_table(spark, base_dir, "word_lists"))
     return ops.word_length_profile(read_table(spark, base_dir, "corpus_lines"), lexicon)
+
+
+def untagged_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every corpus word of five or more code points that the lexicon leaves untagged."""
+    lexicon = ops.pos_lexicon(read_table(spark, base_dir, "word_lists"))
+    return ops.untagged_tokens(read_table(spark, base_dir, "corpus_lines"), lexicon)
