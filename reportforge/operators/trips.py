@@ -88,6 +88,18 @@ def station_mean_duration(trips: DataFrame, text: str | None = None) -> DataFram
     )
 
 
+def top_station_pairs(trips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest (start_station, end_station) flows; ties by the two names.
+
+    Counted with partial aggregation over the keyed trips, so a pair holding a
+    large share of all trips costs one partial row per task.
+    """
+    counts = keyed_trips(trips).groupBy("start_station", "end_station").agg(F.count(F.lit(1)).alias("n"))
+    return top_k(
+        counts, k, F.col("n").desc(), F.col("start_station").asc_nulls_last(), F.col("end_station").asc_nulls_last()
+    )
+
+
 def top_stations_by_duration(trips: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` start stations with the longest truncated mean duration."""
     means = station_mean_duration(trips)
@@ -145,6 +157,12 @@ SELECT start_station, COUNT(*) AS n FROM ({KEYED_TRIPS_SQL}) t
 GROUP BY start_station ORDER BY n DESC, start_station LIMIT 10
 """
 
+TOP_STATION_PAIRS_SQL = f"""
+SELECT start_station, end_station, COUNT(*) AS n FROM ({KEYED_TRIPS_SQL}) t
+GROUP BY start_station, end_station
+ORDER BY n DESC, start_station NULLS LAST, end_station NULLS LAST LIMIT 10
+"""
+
 TOP_END_STATIONS_SQL = f"""
 SELECT end_station, COUNT(*) AS n FROM ({KEYED_TRIPS_SQL}) t
 GROUP BY end_station ORDER BY n DESC, end_station LIMIT 10

@@ -27,6 +27,11 @@ def top_end_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     return ops.top_end_stations(_trips(spark, base_dir), k)
 
 
+def top_station_pairs(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ten busiest start-to-end station flows."""
+    return ops.top_station_pairs(_trips(spark, base_dir), k)
+
+
 def top_stations_by_mean_duration(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ten start stations with the longest truncated mean duration."""
     return ops.top_stations_by_duration(_trips(spark, base_dir), k)

@@ -42,6 +42,7 @@ CASES = [
     (trip_reports.trip_table_load, trip_ops.TRIP_TABLE_LOAD_SQL),
     (trip_reports.top_start_stations, trip_ops.TOP_START_STATIONS_SQL),
     (trip_reports.top_end_stations, trip_ops.TOP_END_STATIONS_SQL),
+    (trip_reports.top_station_pairs, trip_ops.TOP_STATION_PAIRS_SQL),
     (trip_reports.top_stations_by_mean_duration, trip_ops.TOP_STATIONS_BY_MEAN_DURATION_SQL),
     (trip_reports.san_francisco_station_durations, trip_ops.SAN_FRANCISCO_STATION_DURATIONS_SQL),
     (trip_reports.zip_with_most_stations, trip_ops.ZIP_WITH_MOST_STATIONS_SQL),
