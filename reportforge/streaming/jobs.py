@@ -76,7 +76,10 @@ def run_sentiment(
     """Drive the sentiment stream; return (polarity, n)."""
     use_rocksdb_state(spark)
     lexicon = text_ops.polarity_lexicon(word_lists).cache()
-    run_available(sentiment_frame(lines, lexicon), table, checkpoint)
+    try:
+        run_available(sentiment_frame(lines, lexicon), table, checkpoint)
+    finally:
+        lexicon.unpersist()
     return read_current(spark, table, ["polarity"]).select("polarity", "n")
 
 
