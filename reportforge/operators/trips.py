@@ -47,6 +47,21 @@ def keyed_trips(trips: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_t.{c}").alias(c) for c in cols])
 
 
+def keyed_fields(trips: DataFrame, *fields: str) -> DataFrame:
+    """``(id, *fields)`` of the keyed trip table, reading only the columns it must.
+
+    Rows are compared field by field in column order, so the winning row's
+    values up to a column are the greatest prefix up to that column: a report
+    needing ``start_station`` reads ``duration``, ``start_date`` and
+    ``start_station`` only, and gets exactly what ``keyed_trips`` would give.
+    """
+    cols = list(TRIP_COLUMNS)
+    last = max(cols.index(f) for f in fields)
+    prefix = cols[1 : last + 1]
+    best = without_header(trips).groupBy("id").agg(F.max(F.struct(*prefix)).alias("_t"))
+    return best.select("id", *[F.col(f"_t.{f}").alias(f) for f in fields])
+
+
 def valid_duration(col: str = "duration") -> Column:
     """Duration in seconds when the text is all ASCII digits and fits in 64 bits."""
     return ascii_long(F.col(col))
@@ -63,13 +78,13 @@ def _station_counts(trips: DataFrame, station: str) -> DataFrame:
 
 def top_start_stations(trips: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations where the most trips start; ties by name."""
-    counts = _station_counts(keyed_trips(trips), "start_station")
+    counts = _station_counts(keyed_fields(trips, "start_station"), "start_station")
     return top_k(counts, k, F.col("n").desc(), F.col("start_station").asc())
 
 
 def top_end_stations(trips: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations where the most trips end; ties by name."""
-    counts = _station_counts(keyed_trips(trips), "end_station")
+    counts = _station_counts(keyed_fields(trips, "end_station"), "end_station")
     return top_k(counts, k, F.col("n").desc(), F.col("end_station").asc())
 
 
@@ -79,7 +94,7 @@ def station_mean_duration(trips: DataFrame, text: str | None = None) -> DataFram
     ``floor(sum / count)`` with an exact sum; stations without a valid
     duration are absent.  With ``text``, only stations whose name contains it.
     """
-    keyed = keyed_trips(trips)
+    keyed = keyed_fields(trips, "start_station", "duration")
     if text is not None:
         keyed = keyed.filter(F.col("start_station").contains(text))
     durations = clean_numeric(keyed.select("start_station", "duration"))
@@ -94,7 +109,9 @@ def top_station_pairs(trips: DataFrame, k: int = 10) -> DataFrame:
     Counted with partial aggregation over the keyed trips, so a pair holding a
     large share of all trips costs one partial row per task.
     """
-    counts = keyed_trips(trips).groupBy("start_station", "end_station").agg(F.count(F.lit(1)).alias("n"))
+    counts = keyed_fields(trips, "start_station", "end_station").groupBy("start_station", "end_station").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return top_k(
         counts, k, F.col("n").desc(), F.col("start_station").asc_nulls_last(), F.col("end_station").asc_nulls_last()
     )
@@ -120,13 +137,13 @@ def zip_with_most_stations(trips: DataFrame, k: int = 1) -> DataFrame:
 
 def subscriber_counts(trips: DataFrame) -> DataFrame:
     """Trips per subscriber type, excluding the header value."""
-    keyed = keyed_trips(trips).filter(F.col("subscriber_type") != HEADER_SUBSCRIBER_TYPE)
+    keyed = keyed_fields(trips, "subscriber_type").filter(F.col("subscriber_type") != HEADER_SUBSCRIBER_TYPE)
     return keyed.groupBy("subscriber_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def duration_summary(trips: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min and max of valid durations."""
-    durations = clean_numeric(keyed_trips(trips).select("duration"))
+    durations = clean_numeric(keyed_fields(trips, "duration").select("duration"))
     return column_summary(durations, ["duration"])
 
 
