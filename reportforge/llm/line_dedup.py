@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportforge.llm.words import SPACE_CHARS, stored, text_or_empty
+from reportforge.llm.words import SPACE_CHARS, stored, text_or_empty, with_value
 
 # Edits (inserted, deleted or changed characters) by which lines may differ.
 MAX_EDITS = 2
@@ -121,8 +121,8 @@ def _without_repeats(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     none = F.array().cast("array<int>")
     marked = docs.join(dropped, "doc_id", "left").withColumn("dropped_lines", F.sort_array(F.coalesce("dropped", none)))
     lines = F.split(text_or_empty("text"), "\n")
-    left = F.filter(lines, lambda line, i: ~F.array_contains("dropped_lines", i))
-    return marked.withColumn("n_lines", F.size(lines)).withColumn("text", F.array_join(left, "\n")).drop("dropped")
+    left = with_value(F.col("dropped_lines"), lambda d: F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(d, i)), "\n"))
+    return marked.withColumn("n_lines", F.size(lines)).withColumn("text", left).drop("dropped")
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_LINE_CHARS) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,15 @@ def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once.
+
+    The planner may copy a column's expression to each place that uses the
+    column, above all into filters.  A lambda variable is never copied.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def word_array(text: Column) -> Column:
     """Words of ``text`` in order; an empty array for blank text."""
     trimmed = F.btrim(text, F.lit(SPACE_CHARS))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from reportforge.llm import quality
-from reportforge.llm.quality import default_rules, first_broken, judge_documents, text_counts
+from pyspark.sql import functions as F
+
+from reportforge.llm.quality import DEFAULT_RULES, first_broken, judge_documents, rule_order, text_counts
 from tests.llm.rows import documents, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -25,7 +26,7 @@ def test_counts_match_plain_python(spark):
     rng = random.Random(8)
     rows = [(i, " ".join(sentence(rng, rng.randrange(60), 6 if i % 2 else 500))) for i in range(80)]
     rows += [(100, None), (101, ""), (102, " \n\t"), (103, "a\x0b\x0cb\r\n\na\x0b\x0cb\r"), (104, "|#|<a>& x\n|#|"), (105, "same " * 3000), (106, "ü🎈 " * 9), (106, "x")]
-    got = text_counts(documents(spark, rows)).collect()
+    got = documents(spark, rows).select("doc_id", text_counts(F.col("text")).alias("n")).select("doc_id", "n.*").collect()
     keys = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     assert sorted((r.doc_id, *(r[k] for k in keys)) for r in got) == sorted((d, *brute(t)) for d, t in rows)
 
@@ -47,10 +48,10 @@ def rows_upper(rng):
 def test_order_changes_only_the_work(spark):
     rng = random.Random(10)
     rows = [(i, " ".join(rng.choice(["word", "LOUD", "#", "12345", "line\n"]) for _ in range(40))) for i in range(60)]
-    counted = text_counts(documents(spark, rows))
-    rules = default_rules()
+    docs = documents(spark, rows)
+    counted = docs.select("doc_id", "text", text_counts(F.col("text")).alias("n"))
     verdicts = [
-        {r[0] for r in counted.filter(first_broken(order).isNull()).select("doc_id").collect()}
-        for order in (rules, rules[::-1], quality.rule_order(counted, rules, 20))
+        {r[0] for r in counted.filter(first_broken(F.col("text"), F.col("n"), order).isNull()).select("doc_id").collect()}
+        for order in (DEFAULT_RULES, DEFAULT_RULES[::-1], rule_order(docs, DEFAULT_RULES, 20))
     ]
     assert verdicts[0] == verdicts[1] == verdicts[2]
