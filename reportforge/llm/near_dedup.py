@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportforge.llm.words import stored, text_or_empty
@@ -109,8 +109,12 @@ def _range_edges(band: int, percent: int) -> tuple[np.ndarray, int]:
     return np.array([(i << 64) // (needed + spare) for i in range(needed + spare)], dtype=np.uint64), spare
 
 
-def range_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """64-bit numbers of which linked sets have at least one in common."""
+def range_signatures(shingles: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """One or two groups of 64-bit numbers, each with a count.
+
+    Linked sets have a group in which they agree on at least as many numbers as
+    either set's count says.
+    """
     n, small = len(shingles), _small_size(percent)
     mixed = _mixed(shingles)
     found = []
@@ -119,7 +123,7 @@ def range_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         lost = range(n - math.ceil(n * percent / 100) + 1)
         without = [sum(int(m) for m in drop) for k in lost for drop in combinations(mixed, k)]
         total = sum(int(m) for m in mixed)
-        found.append(np.array([(total - w) % (1 << 64) for w in without], dtype=np.uint64))
+        found.append((np.array([(total - w) % (1 << 64) for w in without], dtype=np.uint64), 1))
     if n > small:
         start = small + 1
         own = math.floor(math.log(n / start) / math.log(BAND_RATIO) + 1e-9)
@@ -127,13 +131,16 @@ def range_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         above = own == 0 or 100 * start * BAND_RATIO**own < percent * n
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
         for band in [own] if above else [own, own - 1]:
-            edges, spare = _range_edges(band, percent)
+            edges, _ = _range_edges(band, percent)
             at = np.append(np.searchsorted(shingles, edges), n)
             contents = totals[at[1:]] - totals[at[:-1]]
             names = _mixed(contents + np.arange(1, len(edges) + 1, dtype=np.uint64) * _MIX_2 + np.uint64(band))
             filled = at[1:] > at[:-1]
-            found.append(names if len(edges) - filled.sum() > spare else names[filled])
-    return np.concatenate(found)
+            # Every shingle that differs spoils one range; the rest agree, a few of them by being empty.
+            smaller = min(n, start * BAND_RATIO ** (band + 1))
+            agreeing = int(filled.sum()) - math.floor(smaller * (100 - percent) / percent)
+            found.append((names[filled], agreeing) if agreeing > 0 else (names, 1))
+    return found
 
 
 class _Sets:
@@ -197,47 +204,67 @@ def join_sets(sets: list[np.ndarray], percent: int) -> list[int]:
 
 
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, content`` (hash of the set), ``ranges`` and ``near`` per document.
+    """``doc_id, n_shingles, content`` (hash of the set), its signatures and ``copy_of``.
 
-    Of the documents of one batch with the same range, only the first carries it
-    on and the others name that document in ``near``.  So a group of copies that
+    Of the documents of one batch with the same set, only the first has
+    signatures and the others name it in ``copy_of``.  So a group of copies that
     fills a third of the table costs few rows in the shuffle that follows.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for given in batches:
             ids = given.column(0).to_pylist()
-            sets = [shingle_set(text.as_py(), size) for text in given.column(1)]
-            first: dict[int, int] = {}
-            ranges, near = [], []
-            for doc, shingles in zip(ids, sets, strict=True):
-                names = range_signatures(shingles, percent).tolist() if len(shingles) and doc is not None else []
-                owners = {first.setdefault(name, doc) for name in names}
-                ranges.append(np.array([n for n in names if first[n] == doc], dtype=np.uint64).view(np.int64))
-                near.append([o for o in owners if o != doc])
-            content = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            yield pa.record_batch(
-                [
-                    pa.array(ids, pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(content, pa.binary()),
-                    pa.array(ranges, pa.list_(pa.int64())),
-                    pa.array(near, pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "n_shingles", "content", "ranges", "near"],
-            )
-
-    schema = "doc_id bigint, n_shingles bigint, content binary, ranges array<bigint>, near array<bigint>"
+            first: dict[bytes, int] = {}
+            columns: list[list] = [[] for _ in range(7)]
+            for doc, text in zip(ids, given.column(1), strict=True):
+                shingles = shingle_set(text.as_py(), size)
+                content = xxhash.xxh3_128_digest(shingles.tobytes())
+                known = len(shingles) == 0 or doc is None or first.setdefault(content, doc) != doc
+                groups = [] if known else range_signatures(shingles, percent)
+                groups += [(np.array([], dtype=np.uint64), 0)] * (2 - len(groups))
+                copy_of = first.get(content) if known and len(shingles) and doc is not None else None
+                row = (len(shingles), content, copy_of, *(x for g in groups for x in (g[0].view(np.int64), g[1])))
+                for column, value in zip(columns, row, strict=True):
+                    column.append(value)
+            longs = pa.list_(pa.int64())
+            types = [pa.int64(), pa.binary(), pa.int64(), longs, pa.int32(), longs, pa.int32()]
+            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            names = ["doc_id", "n_shingles", "content", "copy_of", "names_0", "least_0", "names_1", "least_1"]
+            yield pa.record_batch([pa.array(ids, pa.int64()), *arrays], names=names)
+
+    schema = (
+        "doc_id bigint, n_shingles bigint, content binary, copy_of bigint, "
+        "names_0 array<bigint>, least_0 int, names_1 array<bigint>, least_1 int"
+    )
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
 def _regions(described: DataFrame) -> DataFrame:
-    """``doc_id, region`` of the documents that agree with another one on a range."""
-    by_range = Window.partitionBy("range").orderBy("doc_id")
-    ranges = described.select("doc_id", F.explode("ranges").alias("range"))
-    chained = ranges.select(F.col("doc_id").alias("src"), F.lag("doc_id").over(by_range).alias("dst")).dropna()
-    near = described.select(F.col("doc_id").alias("src"), F.explode("near").alias("dst"))
-    edges = stored(chained.unionByName(near).distinct(), "near-candidates")
+    """``doc_id, region`` of the documents that may link, connected through shared signatures."""
+
+    def groups(what: str) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(i).alias("part"), F.col(f"{what}_{i}").alias(what)) for i in (0, 1)]))
+
+    named = described.select("doc_id", groups("names")).select("doc_id", "part", F.explode("names").alias("name"))
+    by_name = Window.partitionBy("name").orderBy("doc_id")
+    before, after = F.lag("doc_id").over(by_name), F.lead("doc_id").over(by_name)
+    agreed = named.select("*", before.alias("before"), after.alias("after")).filter(
+        (F.col("before") != F.col("doc_id")) | (F.col("after") != F.col("doc_id"))
+    )
+    agreed = stored(agreed.select("doc_id", "part", "name"), "near-agreements")
+    # A document that agrees with others on fewer signatures than any link needs has no links.
+    # This leaves out documents that only have a passage in common.
+    enough = (
+        agreed.groupBy("doc_id", "part")
+        .agg(F.count(F.lit(1)).alias("_agreed"))
+        .join(described.select("doc_id", groups("least")), ["doc_id", "part"])
+        .filter((F.col("_agreed") >= F.col("least")) & (F.col("least") > 0))
+        .select("doc_id", "part")
+        .distinct()
+    )
+    near = agreed.join(enough, ["doc_id", "part"]).select(F.col("doc_id").alias("src"), before.alias("dst")).dropna()
+    copies = described.select(F.col("doc_id").alias("src"), F.col("copy_of").alias("dst")).dropna()
+    edges = stored(near.unionByName(copies).distinct(), "near-candidates")
     return connected_components(edges).select(F.col("id").alias("doc_id"), F.col("component").alias("region"))
 
 
@@ -251,6 +278,8 @@ def _links(docs: DataFrame, distinct: DataFrame, size: int, percent: int) -> Dat
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.col("doc_id").alias("_id"), "region", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
     )
+    # Stored, so that the planner knows its size and leaves the texts in place where it is small.
+    met = stored(met, "near-blocks")
     texts = met.join(docs, F.col("_id") == F.col("doc_id")).select("region", "a", "b", "doc_id", "text")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     gathered = texts.repartition(partitions, "region", "a", "b").sortWithinPartitions("region", "a", "b", "doc_id")
@@ -310,5 +339,9 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity_
     Of rows that repeat both id and text one stays; rows without an id stay.
     """
     components = near_components(docs, shingle_words, similarity_percent)
-    later = components.filter(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    found = components.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    # Few documents are dropped or repeated; stored, their lists have a size that the planner knows.
+    later = stored(found.filter(F.col("component_id") != F.col("doc_id")).select("doc_id"), "near-later")
+    repeated = stored(found.filter((F.col("component_id") == F.col("doc_id")) & (F.col("rows") > 1)).select("doc_id"), "near-repeated")
+    once = docs.join(later.unionByName(repeated), "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))

@@ -64,7 +64,8 @@ def test_linked_sets_share_a_signature():
                 other = np.unique(np.concatenate([rng.permutation(base)[allowed:], rng.integers(0, 2**64, allowed, dtype=np.uint64)]))
                 part = rng.permutation(base)[: max(1, -(-len(base) * percent // 100))]
                 for near in (other, np.unique(part)):
-                    assert set(range_signatures(base, percent).tolist()) & set(range_signatures(near, percent).tolist())
+                    groups = [[(set(n.tolist()), least) for n, least in range_signatures(s, percent)] for s in (base, near)]
+                    assert any(len(a & b) >= max(x, y) for a, x in groups[0] for b, y in groups[1])
 
 
 def test_cells_with_pivots_lose_no_link():
