@@ -2,8 +2,8 @@
 
 Prose repeats its words, and the tokenisers used here never merge across a
 space that stands alone between two words.  So a text is split at such spaces,
-each distinct piece is encoded once by the tokenizers library, and the ids of a
-text are the joined ids of its pieces.  Texts in which white space meets white
+each distinct piece is encoded by the tokenizers library when it first occurs,
+and the ids of a text are the joined ids of its pieces.  Texts in which white space meets white
 space around a space are encoded whole.
 """
 
@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 from pathlib import Path
 
-import numpy as np
-
 # Pieces remembered by one Python worker, about 200 bytes each.
-REMEMBERED_PIECES = 700_000
-_UNSAFE_SPACE = re.compile(r"\s \s|\s \Z|\A \s")
+REMEMBERED_PIECES = 1_000_000
+_UNSAFE_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -26,6 +25,10 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Pieces(dict):
     """Piece of text -> its ids as little-endian 32-bit numbers, filled on demand."""
 
@@ -44,28 +47,54 @@ class _Pieces(dict):
 class TextEncoder:
     """Encodes texts with a tokenizer definition (the text of its JSON file).
 
-    Ids come as bytes of little-endian unsigned 32-bit numbers, without special
-    tokens; strings of special tokens inside a text are ordinary text.
+    It is meant for byte-level BPE vocabularies that either keep a space with
+    the word after it or drop white space.  Ids come as bytes of little-endian
+    unsigned 32-bit numbers, without special tokens; strings of special tokens
+    inside a text are ordinary text.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self.highest_id = max(self._tokenizer.get_vocab().values())
-        # A space belongs to the word after it, or is dropped altogether.
-        self._spaced = _Pieces(lambda piece: self._whole(" " + piece))
+        self._drops_spaces = self._whole(" a") == self._whole("a")
+        # How byte-level vocabularies spell the characters up to U+00FF.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {i: spell(chr(i))[0][0] for i in range(256)}
+        self._marks = {mark: self._whole(mark) for mark in ".,"}
+        self._break = self._whole("\n")
+        self._spaced = _Pieces(self._after_space)
+        self._bare = self._spaced if self._drops_spaces else _Pieces(lambda piece: self._new_piece(piece, "", self._bare))
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _after_space(self, piece: str) -> bytes:
+        return self._new_piece(piece, "" if self._drops_spaces else " ", self._spaced)
+
+    def _new_piece(self, piece: str, space: str, known: _Pieces) -> bytes:
+        """Ids of a piece not seen before, from smaller known pieces where that is safe."""
+        if piece.isalpha() and (piece.isascii() or max(piece) <= "\xff"):
+            # One word of letters is one run of merges, so the model alone can encode it.
+            word = (space + (piece.lower() if self._drops_spaces else piece)).translate(self._spelling)
+            return _packed([token.id for token in self._model.tokenize(word)])
+        if piece[-1:] in self._marks and piece[-2:-1].isalpha():
+            return known[piece[:-1]] + self._marks[piece[-1]]
+        before, line_break, after = piece.partition("\n")
+        if line_break and before and after and not before[-1].isspace() and not after[0].isspace():
+            return known[before] + self._break + self._bare[after]
+        return self._whole(space + piece)
 
     def encode(self, text: str) -> bytes:
         if _UNSAFE_SPACE.search(text):
             return self._whole(text)
         first, *rest = text.split(" ")
-        return (self._whole(first) if first else b"") + b"".join(map(self._spaced.__getitem__, rest))
+        return (self._bare[first] if first else b"") + b"".join(map(self._spaced.__getitem__, rest))
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
