@@ -152,14 +152,14 @@ def review_counts_for_location(
     return located.join(counts, "business_id", "inner").select("business_id", "n_reviews")
 
 
-def distinct_reviewers_approx(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reviewers per business (HyperLogLog++, relative error ``rsd``).
+def distinct_reviewers_approx(reviews: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Approximate distinct reviewers per business, from a sketch of 2 ** ``lg_registers`` registers.
 
     The sketch is merged partially on the map side, so even a business holding
     a large share of all reviews costs one small sketch per task.
     """
     return reviews.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_users_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_registers))).alias("n_users_approx")
     )
 
 

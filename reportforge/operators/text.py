@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportforge.functions.text import is_palindrome, tokens
-from reportforge.operators.lookup import broadcast_if_small
 
 # Raw word-list file names and the polarity each one carries.
 POSITIVE_LIST = "positive-words.txt"
@@ -121,14 +120,14 @@ def tag_tokens(tokens_df: DataFrame, lexicon: DataFrame, how: str = "inner") ->
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unknown join mode {how!r}")
-    return tokens_df.join(broadcast_if_small(lexicon.withColumnRenamed("word", "token")), "token", how)
+    return tokens_df.join(lexicon.withColumnRenamed("word", "token"), "token", how)
 
 
 def sentiment_totals(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Corpus-wide positive and negative token occurrences; a polarity without hits has no row."""
     counts = token_counts(lines)
     hits = counts.join(
-        broadcast_if_small(lexicon.withColumnRenamed("word", "token")), "token", "inner"
+        lexicon.withColumnRenamed("word", "token"), "token", "inner"
     )
     return hits.groupBy("polarity").agg(F.sum("n").alias("n"))
 
@@ -137,7 +136,7 @@ def pos_distribution(lines: DataFrame, lexicon: DataFrame, min_len: int = MIN_WO
     """Token occurrences per (length, part of speech) for tagged tokens of ``min_len``+ code points."""
     counts = token_counts(lines, min_len)
     tagged = lexicon.filter(F.col("pos").isNotNull()).withColumnRenamed("word", "token")
-    hits = counts.join(broadcast_if_small(tagged), "token", "inner")
+    hits = counts.join(tagged, "token", "inner")
     return hits.groupBy(F.length("token").alias("length"), "pos").agg(F.sum("n").alias("n"))
 
 
@@ -147,7 +146,7 @@ def word_length_profile(lines: DataFrame, lexicon: DataFrame, min_len: int = MIN
     tagged = lexicon.filter(F.col("pos").isNotNull()).select(
         F.col("word").alias("token"), F.lit(True).alias("_tagged")
     )
-    marked = counts.join(broadcast_if_small(tagged), "token", "left")
+    marked = counts.join(tagged, "token", "left")
     profile = marked.groupBy(F.length("token").alias("length")).agg(
         F.sum(F.when(F.col("_tagged"), F.col("n")).otherwise(0)).alias("n_words"),
         F.sum(F.when(is_palindrome(F.col("token")), F.col("n")).otherwise(0)).alias("n_palindromes"),
@@ -163,7 +162,7 @@ def untagged_tokens(lines: DataFrame, lexicon: DataFrame, min_len: int = MIN_WOR
     """
     counts = token_counts(lines, min_len)
     tagged = lexicon.filter(F.col("pos").isNotNull()).select(F.col("word").alias("token"))
-    return counts.join(broadcast_if_small(tagged), "token", "left_anti").select("token", "n")
+    return counts.join(tagged, "token", "left_anti").select("token", "n")
 
 
 # Reference SQL (DuckDB dialect) over tables named corpus_lines and word_lists.

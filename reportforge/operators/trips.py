@@ -147,11 +147,11 @@ def duration_summary(trips: DataFrame) -> DataFrame:
     return column_summary(durations, ["duration"])
 
 
-def stations_per_zip_approx(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+def stations_per_zip_approx(trips: DataFrame, lg_registers: int = 12) -> DataFrame:
     """Approximate distinct start stations per rider zip code over raw rows."""
     rows = without_header(trips).filter(F.col("zip_code") != MISSING_ZIP)
     return rows.groupBy("zip_code").agg(
-        F.approx_count_distinct("start_station", rsd).alias("n_stations_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("start_station", F.lit(lg_registers))).alias("n_stations_approx")
     )
 
 

@@ -41,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="reportforge-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -77,7 +79,9 @@ def bucketed_table(df: DataFrame, keys: list[str], buckets: int, label: str) ->
     spark = df.sparkSession
     path = scratch_path(spark, label)
     name = f"reportforge_{label.replace('-', '_')}_{uuid.uuid4().hex}"
-    df.write.bucketBy(buckets, *keys).format("parquet").option("path", path).saveAsTable(name)
+    # Dealt out by the keys first, each task writes one bucket instead of a file for every bucket.
+    dealt = df.repartition(buckets, *keys)
+    dealt.write.bucketBy(buckets, *keys).format("parquet").option("path", path).saveAsTable(name)
     return spark.table(name), name
 
 

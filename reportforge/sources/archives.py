@@ -27,7 +27,10 @@ def first_entry_reader(lines_per_batch: int = LINES_PER_BATCH):
 
     def run(batches):
         import io
+        import lzma
+        import struct
         import zipfile
+        import zlib
 
         import pandas as pd
 
@@ -38,6 +41,9 @@ def first_entry_reader(lines_per_batch: int = LINES_PER_BATCH):
                 lines.pop()
             return lines
 
+        # Broken structure or data, and entries that are encrypted or use an unknown method.
+        damage = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, RuntimeError, OSError, EOFError, KeyError, ValueError)
+
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 archive = path.rsplit("/", 1)[-1]
@@ -48,7 +54,7 @@ def first_entry_reader(lines_per_batch: int = LINES_PER_BATCH):
                             raise zipfile.BadZipFile("archive has no entries")
                         first = infos[0]
                         body = zf.read(first).decode("utf-8", errors="replace")
-                except (zipfile.BadZipFile, OSError, EOFError, KeyError, ValueError) as exc:
+                except damage as exc:
                     yield pd.DataFrame(
                         {
                             "archive": [archive],

@@ -44,7 +44,8 @@ def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
 
     ``list_name`` is the file's base name and ``line_no`` the 1-based line
     number within it, so the lexicon builders can apply "the last line wins".
-    Lines keep their text as read (Spark cuts them at LF, CR or CRLF).  The
+    Lines are UTF-8; one that isn't valid UTF-8 is read as ISO-8859-1, the usual
+    encoding of older dictionary files.  Spark cuts lines at LF, CR or CRLF.  The
     file order comes from each split's start offset and the read order inside
     the split; numbering runs one task per file, which suits dictionary files.
     """
@@ -52,7 +53,9 @@ def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("list_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
+        F.when(F.is_valid_utf8("value"), F.col("value"))
+        .otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
+        .alias("line"),
     )
     order = Window.partitionBy("list_name").orderBy("_block", "_seq")
     return lines.select("list_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reportforge.functions.text import tokens
 from reportforge.operators import text as text_ops
-from reportforge.operators.lookup import broadcast_if_small
 from reportforge.operators.trips import HEADER_ID
 from reportforge.sources.tables import (
     CORPUS_LINE_SCHEMA,
@@ -66,7 +65,7 @@ def sentiment_frame(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     join; the lexicon is broadcast after its size is checked) and counted per polarity.
     """
     toks = lines.select(F.explode(tokens(F.col("line"))).alias("word"))
-    hits = toks.join(broadcast_if_small(lexicon), "word", "inner")
+    hits = toks.join(lexicon, "word", "inner")
     return hits.groupBy("polarity").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -161,3 +161,25 @@ def test_tsv_sink_round_trip(spark, tmp_path):
     sinks.sink_tsv(df, dest, null_text="\\N")
     back = sorted(spark.read.text(dest).collect())
     assert [r["value"] for r in back] == ["a\t1\t\\N", "b\t\\N\t2.5"]
+
+
+def test_every_kind_of_damage_is_recorded(spark, tmp_path):
+    for name in ("good", "encrypted", "corrupt", "method"):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("a.txt", "one\ntwo\n" * 50)
+    local, central = b"PK\x03\x04", b"PK\x01\x02"
+
+    def patch(name, local_at, central_at, value):
+        # Change a header field in both places where an archive keeps it.
+        raw = bytearray((tmp_path / f"{name}.zip").read_bytes())
+        raw[raw.index(local) + local_at] = value
+        raw[raw.index(central) + central_at] = value
+        (tmp_path / f"{name}.zip").write_bytes(raw)
+
+    patch("encrypted", 6, 8, 1)
+    patch("method", 8, 10, 97)
+    raw = bytearray((tmp_path / "corrupt.zip").read_bytes())
+    raw[35:40] = b"\xff" * 5
+    (tmp_path / "corrupt.zip").write_bytes(raw)
+    assert archives.ingest_zip(spark, str(tmp_path)).count() == 100
+    assert {r.archive for r in archives.damaged_archives(spark, str(tmp_path)).collect()} == {"encrypted.zip", "corrupt.zip", "method.zip"}

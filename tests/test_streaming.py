@@ -7,6 +7,9 @@ the result table against the batch report over all rows.
 
 from __future__ import annotations
 
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from reportforge.operators import reviews as review_ops
@@ -16,7 +19,7 @@ from reportforge.session import read_table
 from reportforge.sources.tables import TRIP_COLUMNS
 from reportforge.streaming import jobs
 from reportforge.streaming.sink import batch_writer, read_current, snapshot
-from tests.conftest import normalise
+from tests.conftest import data_dir, normalise
 
 
 def write_parts(df, folder, n_parts, start=0):
@@ -118,3 +121,21 @@ def test_snapshot_holds_current_rows(spark, tmp_path):
     write(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
     snap = snapshot(spark, table, ["k"], str(tmp_path / "snap"))
     assert rows(snap) == [("a", 5), ("b", 1)]
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_streams_read_single_files_and_folders(spark, tmp_path, parts):
+    from reportforge.plans import business_reports, stream_jobs, trip_reports
+
+    source, base = data_dir("sf0.001"), str(tmp_path)
+    for name in ("reviews", "bike_trips"):
+        if parts is None:
+            shutil.copy(f"{source}/{name}.parquet", base)
+        else:
+            read_table(spark, source, name).repartition(parts).write.parquet(f"{base}/{name}.parquet")
+    # A neighbour whose name contains the table's name is not part of it.
+    shutil.copy(f"{source}/links.parquet", f"{base}/reviews.parquet.old")
+    stats = normalise([tuple(r) for r in stream_jobs.review_stats_stream(spark, base).collect()])
+    assert stats == normalise([tuple(r) for r in business_reports.business_rating_stats(spark, source).collect()])
+    trips = stream_jobs.trip_table_upsert_stream(spark, base)
+    assert normalise(map(tuple, trips.collect())) == normalise(map(tuple, trip_reports.trip_table_load(spark, source).collect()))

@@ -55,3 +55,9 @@ def test_word_length_profile_counts_untagged_palindromes(spark):
     lexicon = spark.createDataFrame([("apple", "noun"), ("level", None)], "word string, pos string")
     got = {r["length"]: (r["n_words"], r["n_palindromes"]) for r in ops.word_length_profile(lines, lexicon).collect()}
     assert got == {5: (2, 4)}
+
+
+def test_lexicon_in_latin_1(spark, tmp_path):
+    (tmp_path / "pos-lexicon.txt").write_bytes("cafés×N\r\nrunning×VN\r\n".encode("latin-1"))
+    got = {r[0] for r in ops.pos_lexicon(read_word_lists(spark, str(tmp_path))).collect()}
+    assert got == {"cafés", "running"}
