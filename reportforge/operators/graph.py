@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reportforge.session import bucketed_table, drop_table_entry, durable
+from reportforge.session import bucketed_table, drop_table_entry, durable, scratch_path
 
 # PageRank defaults: convergence tolerance on a vertex's change and reset probability.
 PAGERANK_TOL = 1e-4
@@ -138,9 +138,11 @@ def _pagerank_rounds(
                 raise IterationLimitReached(f"PageRank did not converge in {max_iter} rounds")
             rounds += 1
             stats = o.get
-    if not stats["n"]:
+    # From the stored state: observed sums may count a task twice when Spark repeats it.
+    final = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
+    if not final["n"]:
         return state.select("id", "rank")
-    scale = float(stats["n"]) / float(stats["total"])
+    scale = final["n"] / final["total"]
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
 
@@ -188,13 +190,8 @@ def _round_observation() -> Observation:
 
 
 def _observed(state: DataFrame, obs: Observation, tol: float) -> DataFrame:
-    """``state`` reporting (vertices still sending, vertex count, rank total) to ``obs``."""
-    return state.observe(
-        obs,
-        F.count_if(F.col("delta") > tol).alias("sending"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("rank").alias("total"),
-    )
+    """``state`` reporting the number of vertices still sending to ``obs``."""
+    return state.observe(obs, F.count_if(F.col("delta") > tol).alias("sending"))
 
 
 def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tuple[DataFrame, DataFrame, str]:
@@ -235,6 +232,33 @@ def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tup
     return weighted, hubs, table
 
 
+def link_distances(edges: DataFrame) -> DataFrame:
+    """(id, distance): links between each vertex and the one of highest out-degree, in either direction.
+
+    Breadth-first: each round stores the vertices one link further out.  A
+    neighbour of the last level lies in that level, the one before or the next,
+    so a round compares against two levels only.  Vertices out of reach have no row.
+    """
+    spark = edges.sparkSession
+    either = durable(_canonical_undirected(edges))
+    either = either.unionByName(either.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    path = scratch_path(spark, "link-distances")
+
+    def saved(level: DataFrame, distance: int) -> DataFrame:
+        folder = f"{path}/distance={distance}"
+        level.select("id").write.parquet(folder)
+        return spark.read.schema(edges.select(F.col("src").alias("id")).schema).parquet(folder)
+
+    distance = 0
+    level = saved(degree_summary(edges, "out"), distance)
+    before = level
+    while not level.isEmpty():
+        distance += 1
+        next_to = either.join(level.withColumnRenamed("id", "a"), "a", "left_semi").select(F.col("b").alias("id")).distinct()
+        before, level = level, saved(next_to.join(before.unionByName(level), "id", "left_anti"), distance)
+    return spark.read.schema("id bigint, distance int").parquet(path)
+
+
 def _canonical_undirected(edges: DataFrame) -> DataFrame:
     """Distinct undirected edges ``(a, b)`` with ``a > b``; loops dropped."""
     return (

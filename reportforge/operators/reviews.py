@@ -20,7 +20,7 @@ Plan notes for large inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportforge.functions.text import space_pieces
@@ -163,6 +163,48 @@ def distinct_reviewers_approx(reviews: DataFrame, lg_registers: int = 12) -> Dat
     )
 
 
+def star_histogram(reviews: DataFrame) -> DataFrame:
+    """(business_id, stars, n, avg_stars): reviews per star value, with the business's mean on each row.
+
+    The window runs over one row per star value, never over single reviews.
+    """
+    counts = reviews.filter(F.col("stars").isNotNull()).groupBy("business_id", "stars").agg(F.count(F.lit(1)).alias("n"))
+    business = Window.partitionBy("business_id")
+    mean = F.sum(F.col("stars") * F.col("n")).over(business) / F.sum("n").over(business)
+    return counts.withColumn("avg_stars", mean)
+
+
+def category_names(categories: Column) -> Column:
+    """Distinct names between the first ``(`` and the last ``)``, cut at commas, without spaces around them."""
+    listed = F.regexp_extract(categories, r"(?s)\A[^(]*\((.*)\)", 1)
+    names = F.transform(F.split(listed, ",", -1), lambda name: F.trim(name))
+    return F.array_distinct(F.array_remove(names, ""))
+
+
+def category_ratings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """(category, n_businesses, n_reviews, avg_stars) over the rated reviews of each category's businesses.
+
+    A review counts in full for every category of its business.  Reviews are
+    summed per business before they meet the categories, so a much reviewed
+    business is one row in the join.
+    """
+    named = businesses.select("business_id", F.explode(category_names(F.col("categories"))).alias("category")).distinct()
+    totals = (
+        reviews.filter(F.col("stars").isNotNull())
+        .groupBy("business_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_stars"))
+    )
+    return (
+        named.join(totals, "business_id")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("n_businesses"),
+            F.sum("_n").alias("n_reviews"),
+            (F.sum("_stars") / F.sum("_n")).alias("avg_stars"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports above, over tables named
 # businesses, reviews and reviewers.
 BUSINESS_RATING_STATS_SQL = """
@@ -239,3 +281,19 @@ SELECT b.business_id, c.n_reviews
 FROM businesses b JOIN c ON c.business_id = b.business_id
 WHERE strpos(b.full_address, 'TX') > 0
 """
+
+REVIEW_STAR_HISTOGRAM_SQL = """
+SELECT business_id, stars, COUNT(*) AS n,
+       SUM(SUM(stars)) OVER (PARTITION BY business_id) / SUM(COUNT(*)) OVER (PARTITION BY business_id) AS avg_stars
+FROM reviews WHERE stars IS NOT NULL GROUP BY business_id, stars
+"""
+
+CATEGORY_RATINGS_SQL = r"""
+WITH names AS (
+  SELECT business_id, unnest(string_split(regexp_extract(categories, '(?s)^[^(]*\((.*)\)', 1), ',')) AS name
+  FROM businesses),
+named AS (SELECT DISTINCT business_id, trim(name, ' ') AS category FROM names WHERE trim(name, ' ') <> '')
+SELECT category, COUNT(DISTINCT r.business_id) AS n_businesses, COUNT(*) AS n_reviews, AVG(r.stars) AS avg_stars
+FROM named JOIN reviews r ON r.business_id = named.business_id
+WHERE r.stars IS NOT NULL GROUP BY category
+"""

@@ -50,13 +50,12 @@ def sample_rows(df: DataFrame, fraction: float = 0.3, replace: bool = True, seed
     """
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = grouped.select(
-        *cols,
-        "_copies",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / SAMPLE_CHUNK).cast("int"))).alias("_chunk"),
-    )
+    # Only rows repeated more often than one chunk holds are spread by a second shuffle.
+    few = grouped.filter(F.col("_copies") <= SAMPLE_CHUNK).withColumn("_chunk", F.lit(0))
+    last_chunk = F.floor((F.col("_copies") - 1) / SAMPLE_CHUNK).cast("int")
+    many = grouped.filter(F.col("_copies") > SAMPLE_CHUNK).withColumn("_chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
     n_part = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = chunks.repartition(n_part, *cols, "_chunk")
+    chunks = few.unionByName(many.repartition(n_part, *cols, "_chunk"))
     size = F.least(F.lit(SAMPLE_CHUNK), F.col("_copies") - F.col("_chunk") * SAMPLE_CHUNK).cast("int")
     copies = chunks.select(*cols, "_chunk", F.explode(F.sequence(F.lit(1), size)).alias("_copy"))
     u = _uniform(*[F.col(c) for c in cols], F.col("_chunk"), F.col("_copy"), F.lit(seed))

@@ -13,7 +13,7 @@ here runs Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportforge.functions.text import is_palindrome, tokens
@@ -165,6 +165,31 @@ def untagged_tokens(lines: DataFrame, lexicon: DataFrame, min_len: int = MIN_WOR
     return counts.join(tagged, "token", "left_anti").select("token", "n")
 
 
+def file_profile(lines: DataFrame, polarity: DataFrame, pos: DataFrame, min_len: int = MIN_WORD_LENGTH) -> DataFrame:
+    """(file_name, tokens, positive, negative, tagged, palindromes): token occurrences per file.
+
+    Every file with a line has a row, also one without tokens.  Palindromes have
+    ``min_len`` code points or more and need no tag.
+    """
+    counts = (
+        lines.select("file_name", F.explode_outer(tokens(F.col("line"))).alias("token"))
+        .groupBy("file_name", "token")
+        .agg(F.count("token").alias("n"))
+    )
+    marked = tag_tokens(tag_tokens(counts, polarity, "left"), pos, "left")
+
+    def total(hit: Column) -> Column:
+        return F.sum(F.when(hit, F.col("n")).otherwise(0))
+
+    return marked.groupBy("file_name").agg(
+        F.sum("n").alias("tokens"),
+        total(F.col("polarity") == "positive").alias("positive"),
+        total(F.col("polarity") == "negative").alias("negative"),
+        total(F.col("pos").isNotNull()).alias("tagged"),
+        total((F.length("token") >= min_len) & is_palindrome(F.col("token"))).alias("palindromes"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over tables named corpus_lines and word_lists.
 POLARITY_LEXICON_SQL = r"""
 WITH w AS (

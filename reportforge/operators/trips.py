@@ -14,7 +14,7 @@ sum is exact even for huge values, and divided with integer ``div``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportforge.functions.parsing import ascii_long
@@ -155,6 +155,37 @@ def stations_per_zip_approx(trips: DataFrame, lg_registers: int = 12) -> DataFra
     )
 
 
+def trip_hour(date: Column) -> Column:
+    """``YYYY-MM-DD HH`` of a local time written ``M/D/YYYY H:MM``; NULL for other text and impossible dates.
+
+    The parts are checked without a time zone, so hours skipped by a clock change stay as written.
+    """
+    pattern = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+    month, day, year, hour, minute = (F.regexp_extract(date, pattern, i) for i in range(1, 6))
+    exists = F.try_make_timestamp_ntz(*[p.try_cast("int") for p in (year, month, day, hour, minute)], F.lit(0)).isNotNull()
+    text = F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"), F.lit(" "), F.lpad(hour, 2, "0"))
+    return F.when(exists, text)
+
+
+def hourly_balance(keyed: DataFrame) -> DataFrame:
+    """(station, hour, departures, arrivals, balance) from the keyed trip table.
+
+    ``balance`` is what the station has gained since its first trip.  Trips are
+    counted per station and hour first, so the running sum over a busy station
+    reads one row per hour.
+    """
+    ends = F.array(
+        F.struct(F.col("start_station").alias("station"), trip_hour(F.col("start_date")).alias("hour"), F.lit(1).alias("out")),
+        F.struct(F.col("end_station").alias("station"), trip_hour(F.col("end_date")).alias("hour"), F.lit(0).alias("out")),
+    )
+    moves = keyed.select(F.inline(ends)).filter(F.col("hour").isNotNull())
+    hours = moves.groupBy("station", "hour").agg(
+        F.sum("out").alias("departures"), F.sum(1 - F.col("out")).alias("arrivals")
+    )
+    so_far = Window.partitionBy("station").orderBy("hour")
+    return hours.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+
+
 # Reference SQL (DuckDB dialect) over a table named bike_trips.
 KEYED_TRIPS_SQL = """
 SELECT DISTINCT ON (id) id, duration, start_date, start_station, start_terminal, end_date,
@@ -215,3 +246,17 @@ SELECT 'duration' AS column_name, COUNT(duration) AS n, AVG(duration) AS mean,
        STDDEV_SAMP(duration) AS stddev, MIN(duration) AS min, MAX(duration) AS max
 FROM d WHERE duration IS NOT NULL
 """
+
+_HOUR = """CASE WHEN regexp_full_match({0}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+  THEN strftime(try_strptime({0}, '%m/%d/%Y %H:%M'), '%Y-%m-%d %H') END"""
+
+STATION_HOURLY_BALANCE_SQL = f"""
+WITH t AS ({KEYED_TRIPS_SQL}),
+moves AS (
+  SELECT start_station AS station, {_HOUR.format("start_date")} AS hour, 1 AS departed FROM t
+  UNION ALL SELECT end_station, {_HOUR.format("end_date")}, 0 FROM t),
+hours AS (
+  SELECT station, hour, SUM(departed)::BIGINT AS departures, SUM(1 - departed)::BIGINT AS arrivals
+  FROM moves WHERE hour IS NOT NULL GROUP BY station, hour)
+SELECT *, (SUM(arrivals - departures) OVER (PARTITION BY station ORDER BY hour))::BIGINT AS balance FROM hours
+"""

@@ -63,6 +63,11 @@ def triangle_counts_top(spark: SparkSession, base_dir: str, k: int = 5) -> DataF
     return ops.top_vertices(ops.triangle_counts(_links(spark, base_dir)), "triangles", k)
 
 
+def link_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links separating every reachable vertex from the best-connected one."""
+    return ops.link_distances(_links(spark, base_dir))
+
+
 def graph_report(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The whole graph job in one run, as long-form rows ``(section, position, id, value)``.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import col
@@ -19,7 +20,9 @@ from reportforge.operators import sampling as sa
 from reportforge.operators.metrics import classification_metrics, confusion_counts, rmse
 from reportforge.operators.ratings import top_items_with_support
 from reportforge.operators.relational import column_summary
-from reportforge.session import durable, read_table, run_concurrently
+from reportforge.operators.recommend import top_unrated
+from reportforge.session import durable, read_table, run_concurrently, scratch_path
+from reportforge.sources.sinks import sink_tsv
 
 # Cluster counts tried by the k-means cost sweep.
 KMEANS_SWEEP_KS = (2, 5, 7, 10, 20, 40, 60, 100, 200, 400)
@@ -65,6 +68,17 @@ def keyword_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _acceptance_sides(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The train and test rows of the 80/20 split by ``user_id:item_id``."""
+    keyed = rows.withColumn("_train", train_side(pair_key(col("user_id"), col("item_id")), 0.8, seed))
+    return keyed.filter(col("_train")).drop("_train"), keyed.filter(~col("_train")).drop("_train")
+
+
+def _fit_acceptance_als(train: DataFrame, seed: int) -> mo.RatingModel:
+    rated = train.select("user_id", "item_id", col("result").cast("double").alias("rating"))
+    return mo.fit_als(rated, "rating", rank=3, iters=5, reg=0.1, seed=seed)
+
+
 def als_acceptance_scored(rec_log: DataFrame, seed: int = 5) -> DataFrame:
     """Score held-out recommendations with a rank-3 factorisation of the +1/-1 log.
 
@@ -72,11 +86,8 @@ def als_acceptance_scored(rec_log: DataFrame, seed: int = 5) -> DataFrame:
     of training rows; test rows with a user or item unseen in training drop
     out; label and prediction are the signs (+1 for >= 0, else -1).
     """
-    keyed = rec_log.withColumn("_train", train_side(pair_key(col("user_id"), col("item_id")), 0.8, seed))
-    train = keyed.filter(col("_train")).select("user_id", "item_id", col("result").cast("double").alias("rating"))
-    test = keyed.filter(~col("_train")).select("user_id", "item_id", "result")
-    model = mo.fit_als(train, "rating", rank=3, iters=5, reg=0.1, seed=seed)
-    scored = mo.als_predict(model, test)
+    train, test = _acceptance_sides(rec_log, seed)
+    scored = mo.als_predict(_fit_acceptance_als(train, seed), test.select("user_id", "item_id", "result"))
     return scored.select(
         "user_id", "item_id", _sign(col("result")).alias("label"), _sign(col("prediction")).alias("prediction")
     )
@@ -86,9 +97,14 @@ def _sign(c):
     return F.when(c >= 0, F.lit(1.0)).otherwise(F.lit(-1.0))
 
 
-def als_acceptance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted acceptance (+1/-1) of held-out recommendations from a rank-3 factorisation."""
-    return als_acceptance_scored(read_table(spark, base_dir, "rec_log"))
+def als_acceptance(spark: SparkSession, base_dir: str, reports: str | None = None) -> DataFrame:
+    """Predicted acceptance (+1/-1) of held-out recommendations from a rank-3 factorisation.
+
+    Accuracy, column summary and confusion counts are written below ``reports``.
+    """
+    scored = durable(als_acceptance_scored(read_table(spark, base_dir, "rec_log")))
+    _write_reports(acceptance_reports(scored), reports or scratch_path(spark, "als-acceptance"))
+    return scored
 
 
 def acceptance_reports(scored: DataFrame) -> dict[str, DataFrame]:
@@ -100,43 +116,72 @@ def acceptance_reports(scored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def gbt_acceptance_scored(
-    rec_log: DataFrame, user_keywords: DataFrame, items: DataFrame, seed: int = 5
-) -> DataFrame:
-    """Boosted-tree acceptance predictions from ten keyword-embedding features.
+def _write_reports(reports: dict[str, DataFrame], folder: str) -> None:
+    """Write each report as tab-separated lines to its own new folder in ``folder``."""
+    for name, rows in reports.items():
+        sink_tsv(rows, f"{folder.rstrip('/')}/{name}")
 
-    Features are the item's keyword embedding followed by the user's, each from
-    its own word-vector model; rows split by ``user_id:item_id``.
-    """
-    rows = fe.interaction_features(rec_log, user_keywords, items)
+
+def acceptance_examples(rec_log: DataFrame, user_keywords: DataFrame, items: DataFrame, seed: int = 5) -> DataFrame:
+    """Labelled recommendations with ten features: the item's keyword vector, then the user's."""
     users = fe.user_keyword_lists(user_keywords)
     item_lists = fe.item_keyword_lists(items)
-    user_model, item_model = run_concurrently(
-        [
-            lambda: fe.keyword_embeddings_model(users, 5, 0, seed),
-            lambda: fe.keyword_embeddings_model(item_lists, 5, 0, seed),
-        ]
-    )
-    user_vec = user_model.transform(users).select("user_id", col("vector").alias("user_vec"))
-    item_vec = item_model.transform(item_lists).select("item_id", col("vector").alias("item_vec"))
-    data = rows.join(item_vec, "item_id").join(user_vec, "user_id")
-    data = fe.assemble_features(data, ["item_vec", "user_vec"])
-    data = data.withColumn("_train", train_side(pair_key(col("user_id"), col("item_id")), 0.8, seed))
-    train = data.filter(col("_train")).cache()
-    try:
-        model = mo.fit_gbt(train, "features", iters=10, seed=seed)
-    finally:
-        train.unpersist()
-    test = data.filter(~col("_train"))
-    return model.transform(test).select("user_id", "item_id", "label", "prediction")
+    user_vecs = fe.embed(users, fe.keyword_vectors(users, 5, seed)).withColumnRenamed("vector", "_user")
+    item_vecs = fe.embed(item_lists, fe.keyword_vectors(item_lists, 5, seed)).withColumnRenamed("vector", "_item")
+    rows = fe.join_features(fe.acceptance_labels(rec_log), item_vecs, user_vecs)
+    return rows.select("user_id", "item_id", "label", array_to_vector(F.concat("_item", "_user")).alias("features"))
 
 
-def gbt_acceptance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted acceptance (0/1) of held-out recommendations from boosted trees."""
-    return gbt_acceptance_scored(
-        read_table(spark, base_dir, "rec_log"),
-        read_table(spark, base_dir, "user_keywords"),
-        read_table(spark, base_dir, "rec_items"),
+def gbt_acceptance(spark: SparkSession, base_dir: str, reports: str | None = None) -> DataFrame:
+    """Predicted acceptance (0/1) of held-out recommendations from boosted trees.
+
+    The label summary is written below ``reports`` before training, accuracy and
+    confusion counts after it.
+    """
+    folder = reports or scratch_path(spark, "gbt-acceptance")
+    tables = [read_table(spark, base_dir, t) for t in ("rec_log", "user_keywords", "rec_items")]
+    examples = durable(acceptance_examples(*tables))
+    _write_reports({"labels": column_summary(examples, ["label"])}, folder)
+    train, test = _acceptance_sides(examples, 5)
+    scored = durable(mo.fit_gbt(train, "features", iters=10, seed=5).transform(test).select("user_id", "item_id", "label", "prediction"))
+    _write_reports(acceptance_reports(scored), folder)
+    return scored
+
+
+def acceptance_study(spark: SparkSession, base_dir: str, reports: str | None = None) -> DataFrame:
+    """Factorisation, boosted trees and the commoner answer judged on the same held-out recommendations.
+
+    Test rows are those whose user and item both occur in the log's train rows.
+    Split sizes and the label summary are written below ``reports`` before
+    training, counts per model, label and prediction after it.
+    """
+    folder = reports or scratch_path(spark, "acceptance-study")
+    log, user_keywords, items = (read_table(spark, base_dir, t) for t in ("rec_log", "user_keywords", "rec_items"))
+    examples = durable(acceptance_examples(log, user_keywords, items))
+    train, test = _acceptance_sides(examples, 5)
+    sides = train.select(F.lit("train").alias("split")).unionByName(test.select(F.lit("test").alias("split")))
+    _write_reports({"split": sa.split_sizes(sides), "labels": column_summary(examples, ["label"])}, folder)
+    ones = train.agg(F.avg("label").alias("share")).first()["share"]
+    majority = 1.0 if ones is not None and ones > 0.5 else 0.0
+    factors, trees = run_concurrently(
+        [lambda: _fit_acceptance_als(_acceptance_sides(log, 5)[0], 5), lambda: mo.fit_gbt(train, "features", iters=10, seed=5)]
+    )
+    scored = mo.als_predict(factors, test).withColumnRenamed("prediction", "_score")
+    scored = durable(
+        trees.transform(scored).select(
+            "label",
+            F.when(col("_score") >= 0, 1.0).otherwise(0.0).alias("factorisation"),
+            col("prediction").alias("boosted_trees"),
+            F.lit(majority).alias("majority"),
+        )
+    )
+    models = ("factorisation", "boosted_trees", "majority")
+    answers = scored.select("label", F.inline(F.array(*[F.struct(F.lit(m).alias("model"), col(m).alias("prediction")) for m in models])))
+    _write_reports({"confusion": answers.groupBy("model", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))}, folder)
+    n = scored.count()
+    rows = [(m, n, *classification_metrics(scored, "label", m).first()) for m in models]
+    return spark.createDataFrame(
+        rows, "model string, n bigint, accuracy double, weighted_precision double, weighted_f1 double"
     )
 
 
@@ -152,9 +197,11 @@ def rating_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return sa.sample_rows(read_table(spark, base_dir, "profile_ratings"), 0.3, True, 5)
 
 
-def rating_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rating with its side of the deterministic 80/20 split."""
-    return sa.rating_split(read_table(spark, base_dir, "profile_ratings"))
+def rating_split(spark: SparkSession, base_dir: str, reports: str | None = None) -> DataFrame:
+    """Every rating with its side of the deterministic 80/20 split; the sizes are written below ``reports``."""
+    split = sa.rating_split(read_table(spark, base_dir, "profile_ratings"))
+    _write_reports({"sizes": sa.split_sizes(split)}, reports or scratch_path(spark, "rating-split"))
+    return split
 
 
 def _als_sides(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,6 +224,12 @@ def als_rank_search(spark: SparkSession, base_dir: str, ranks: Sequence[int] = A
     return mo.als_rank_search(train, test, ranks)
 
 
+def profile_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ten profiles each user should rate highest among those they have not rated."""
+    ratings = read_table(spark, base_dir, "profile_ratings")
+    return top_unrated(mo.fit_als(ratings, "rating", rank=3, iters=5, reg=0.1), ratings, k)
+
+
 def profile_recommendation_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole ratings study as long-form rows ``(step, key, value)``.
 

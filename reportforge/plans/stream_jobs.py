@@ -53,3 +53,10 @@ def trip_table_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, ckpt = _paths(spark, "trip-upsert-stream")
     stream = jobs.trips_stream(spark, _table_files(base_dir, "bike_trips"))
     return jobs.run_trip_upsert(spark, stream, table, ckpt)
+
+
+def category_acceptance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly acceptance rate per top-level item category, maintained from a recommendation-log stream."""
+    table, ckpt = _paths(spark, "category-acceptance-stream")
+    stream = jobs.rec_log_stream(spark, _table_files(base_dir, "rec_log"))
+    return jobs.run_category_acceptance(spark, stream, read_table(spark, base_dir, "rec_items"), table, ckpt)

@@ -1,4 +1,8 @@
-"""Text profiling jobs over ``corpus_lines`` and the raw ``word_lists`` files."""
+"""Text profiling jobs over ``corpus_lines`` and the raw ``word_lists`` files.
+
+Jobs with a ``dest`` also write their rows there as tab-separated lines and fail
+if it exists; see :func:`reportforge.sources.sinks.report`.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportforge.operators import text as ops
 from reportforge.session import read_table
+from reportforge.sources.sinks import report
+from reportforge.sources.text import ingest_compressed, read_word_lists
 
 
 def polarity_lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,25 +29,42 @@ def corpus_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.corpus_tokens(read_table(spark, base_dir, "corpus_lines"))
 
 
-def sentiment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_totals(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Corpus-wide counts of positive and negative word occurrences."""
     lexicon = ops.polarity_lexicon(read_table(spark, base_dir, "word_lists"))
-    return ops.sentiment_totals(read_table(spark, base_dir, "corpus_lines"), lexicon)
+    rows = ops.sentiment_totals(read_table(spark, base_dir, "corpus_lines"), lexicon)
+    return report(rows, "sentiment-totals", dest)
 
 
-def pos_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def pos_distribution(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Token occurrences per word length and part of speech."""
     lexicon = ops.pos_lexicon(read_table(spark, base_dir, "word_lists"))
-    return ops.pos_distribution(read_table(spark, base_dir, "corpus_lines"), lexicon)
+    rows = ops.pos_distribution(read_table(spark, base_dir, "corpus_lines"), lexicon)
+    return report(rows, "pos-distribution", dest)
 
 
-def word_length_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_length_profile(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Per word length: tagged token count and palindrome count."""
     lexicon = ops.pos_lexicon(read_table(spark, base_dir, "word_lists"))
-    return ops.word_length_profile(read_table(spark, base_dir, "corpus_lines"), lexicon)
+    rows = ops.word_length_profile(read_table(spark, base_dir, "corpus_lines"), lexicon)
+    return report(rows, "word-length-profile", dest)
 
 
 def untagged_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences of every corpus word of five or more code points that the lexicon leaves untagged."""
     lexicon = ops.pos_lexicon(read_table(spark, base_dir, "word_lists"))
     return ops.untagged_tokens(read_table(spark, base_dir, "corpus_lines"), lexicon)
+
+
+def corpus_file_report(
+    spark: SparkSession, corpus: str, pos_lexicon_file: str, word_lists: DataFrame, dest: str | None = None
+) -> DataFrame:
+    """Opinion words, tagged words and palindromes of every file of a compressed corpus.
+
+    ``corpus`` is a folder of text files, each decompressed by its suffix;
+    ``pos_lexicon_file`` is the part-of-speech lexicon in ISO-8859-1;
+    ``word_lists`` holds the opinion words.
+    """
+    pos = ops.pos_lexicon(read_word_lists(spark, pos_lexicon_file, "ISO-8859-1"))
+    rows = ops.file_profile(ingest_compressed(spark, corpus), ops.polarity_lexicon(word_lists), pos)
+    return report(rows, "corpus-file-report", dest)

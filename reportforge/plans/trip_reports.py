@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportforge.operators import trips as ops
 from reportforge.session import read_table
+from reportforge.sources.sinks import stored_table
 
 
 def _trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "bike_trips")
 
 
-def trip_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed trip table: one row per trip id, header removed."""
-    return ops.keyed_trips(_trips(spark, base_dir))
+def trip_table_load(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the keyed trip table (one row per trip id, header removed) and return it.
+
+    It goes to ``dest``, which must not exist, or without one to a new folder
+    under the shared checkpoint folder.
+    """
+    return stored_table(ops.keyed_trips(_trips(spark, base_dir)), "trip-table", dest)
 
 
 def top_start_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -62,3 +67,8 @@ def trip_duration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def zip_station_counts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct start stations per rider zip code."""
     return ops.stations_per_zip_approx(_trips(spark, base_dir))
+
+
+def station_hourly_balance(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
+    """Bikes leaving and reaching each station hour by hour, from the trip table stored at ``dest``."""
+    return ops.hourly_balance(trip_table_load(spark, base_dir, dest))

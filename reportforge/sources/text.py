@@ -39,23 +39,23 @@ def ingest_compressed(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(strip_codec_suffix(F.col("file_name")).alias("file_name"), "line")
 
 
-def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
+def read_word_lists(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """(list_name, line_no, line): every line of the word-list files under ``path``.
 
     ``list_name`` is the file's base name and ``line_no`` the 1-based line
     number within it, so the lexicon builders can apply "the last line wins".
-    Lines are UTF-8; one that isn't valid UTF-8 is read as ISO-8859-1, the usual
+    Lines are in ``encoding``, by default UTF-8; then one that isn't valid UTF-8 is read as ISO-8859-1, the usual
     encoding of older dictionary files.  Spark cuts lines at LF, CR or CRLF.  The
     file order comes from each split's start offset and the read order inside
     the split; numbering runs one task per file, which suits dictionary files.
     """
+    raw = F.col("value").cast("binary")
+    guessed = F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.decode(raw, "ISO-8859-1"))
     lines = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("list_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.when(F.is_valid_utf8("value"), F.col("value"))
-        .otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
-        .alias("line"),
+        (F.decode(raw, encoding) if encoding else guessed).alias("line"),
     )
     order = Window.partitionBy("list_name").orderBy("_block", "_seq")
     return lines.select("list_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")

@@ -16,6 +16,7 @@ from reportforge.operators.trips import HEADER_ID
 from reportforge.sources.tables import (
     CORPUS_LINE_SCHEMA,
     REVIEW_SCHEMA,
+    SCHEMAS,
     TRIP_COLUMNS,
     TRIP_SCHEMA,
 )
@@ -117,6 +118,33 @@ def run_trip_upsert(spark: SparkSession, trips: DataFrame, table: str, checkpoin
     return current.select(*TRIP_COLUMNS)
 
 
+# ---- recommendations ---------------------------------------------------------------
+
+def category_acceptance_frame(rec_log: DataFrame, items: DataFrame) -> DataFrame:
+    """Running (shown, accepted) per top-level item category and hour.
+
+    There is no watermark: a late row counts in its own hour however late it is,
+    and state holds one entry per category and hour.
+    """
+    top_level = items.select("item_id", F.substring_index("category", ".", 1).alias("category"))
+    hour = F.col("unix_ts") - F.pmod(F.col("unix_ts"), F.lit(3600))
+    return (
+        rec_log.join(top_level, "item_id")
+        .groupBy("category", hour.cast("bigint").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("shown"), F.count_if(F.col("result") != -1).alias("accepted"))
+    )
+
+
+def run_category_acceptance(
+    spark: SparkSession, rec_log: DataFrame, items: DataFrame, table: str, checkpoint: str
+) -> DataFrame:
+    """Drive the acceptance stream; return (category, hour_start, shown, accepted, rate)."""
+    use_rocksdb_state(spark)
+    run_available(category_acceptance_frame(rec_log, items), table, checkpoint)
+    current = read_current(spark, table, ["category", "hour_start"])
+    return current.withColumn("rate", F.col("accepted") / F.col("shown"))
+
+
 def reviews_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     return stream_files(spark, folder, REVIEW_SCHEMA, pattern, max_files)
 
@@ -125,6 +153,10 @@ def corpus_stream(spark: SparkSession, folder: str, pattern: str | None = None,
     return stream_files(spark, folder, CORPUS_LINE_SCHEMA, pattern, max_files)
 
 
+def rec_log_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+    return stream_files(spark, folder, SCHEMAS["rec_log"], pattern, max_files)
+
+
 def trips_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     return stream_files(spark, folder, TRIP_SCHEMA, pattern, max_files)
 
@@ -139,3 +171,9 @@ FROM reviews WHERE stars IS NOT NULL GROUP BY business_id
 TRIP_STATION_COUNTS_STREAM_SQL = """
 SELECT start_station, COUNT(*) AS n FROM bike_trips WHERE id <> 'Trip ID' GROUP BY start_station
 """
+
+CATEGORY_ACCEPTANCE_STREAM_SQL = """
+SELECT split_part(i.category, '.', 1) AS category, l.unix_ts // 3600 * 3600 AS hour_start, COUNT(*) AS shown,
+       COUNT(*) FILTER (l.result <> -1) AS accepted, COUNT(*) FILTER (l.result <> -1) / COUNT(*) AS rate
+FROM rec_log l JOIN rec_items i ON i.item_id = l.item_id GROUP BY 1, 2
+"""

@@ -186,3 +186,22 @@ def test_graph_report_sections(spark, tmp_path):
     assert {(r["id"], r["value"]) for r in by["components"]} == {(1, 4.0), (5, 2.0), (7, 1.0)}
     assert by["component_count"][0]["value"] == 3
     assert sorted(r["id"] for r in by["triangles"] if r["value"] == 1) == [1, 2, 3]
+
+
+def test_link_distances_match_breadth_first_search(spark):
+    golden = [(1, 2), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (5, 6), (7, 7)]
+    chain = [(0, i) for i in range(1, 9)] + [(i, i + 1) for i in range(8, 14)] + [(20, 21)]
+    for edges in (golden, chain, []):
+        near = {}
+        for a, b in edges:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+        degree = {}
+        for a, _ in edges:
+            degree[a] = degree.get(a, 0) + 1
+        want, level = {}, sorted(degree, key=lambda v: (-degree[v], v))[:1]
+        while level:
+            want |= dict.fromkeys(level, max(want.values(), default=-1) + 1)
+            level = {n for v in level for n in near[v]} - set(want)
+        df = spark.createDataFrame(edges, "src bigint, dst bigint")
+        assert {r["id"]: r["distance"] for r in ops.link_distances(df).collect()} == want

@@ -39,6 +39,9 @@ CASES = [
     (business_reports.stanford_reviews, review_ops.STANFORD_REVIEWS_SQL),
     (business_reports.top_reviewers, review_ops.TOP_REVIEWERS_SQL),
     (business_reports.texas_review_counts, review_ops.TEXAS_REVIEW_COUNTS_SQL),
+    (business_reports.review_star_histogram, review_ops.REVIEW_STAR_HISTOGRAM_SQL),
+    (business_reports.category_ratings, review_ops.CATEGORY_RATINGS_SQL),
+    (trip_reports.station_hourly_balance, trip_ops.STATION_HOURLY_BALANCE_SQL),
     (trip_reports.trip_table_load, trip_ops.TRIP_TABLE_LOAD_SQL),
     (trip_reports.top_start_stations, trip_ops.TOP_START_STATIONS_SQL),
     (trip_reports.top_end_stations, trip_ops.TOP_END_STATIONS_SQL),
@@ -75,6 +78,7 @@ CASES = [
     (stream_jobs.sentiment_totals_stream, text_ops.SENTIMENT_TOTALS_SQL),
     (stream_jobs.trip_station_counts_stream, stream_ops.TRIP_STATION_COUNTS_STREAM_SQL),
     (stream_jobs.trip_table_upsert_stream, trip_ops.TRIP_TABLE_LOAD_SQL),
+    (stream_jobs.category_acceptance_stream, stream_ops.CATEGORY_ACCEPTANCE_STREAM_SQL),
 ]
 
 # PageRank runs many rounds; its SQL is checked on the small scale only.
