@@ -17,6 +17,8 @@ from pathlib import Path
 
 # Pieces remembered by one Python worker, about 200 bytes each.
 REMEMBERED_PIECES = 1_000_000
+# ASCII marks that never share a token with the letter before them; an apostrophe may.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _UNSAFE_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 
 
@@ -25,8 +27,12 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Packers for up to 63 ids, as most pieces of text have few.
+_PACKERS = [struct.Struct(f"<{n}I").pack for n in range(64)]
+
+
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return _PACKERS[len(ids)](*ids) if len(ids) < len(_PACKERS) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Pieces(dict):
@@ -66,7 +72,7 @@ class TextEncoder:
         # How byte-level vocabularies spell the characters up to U+00FF.
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = {i: spell(chr(i))[0][0] for i in range(256)}
-        self._marks = {mark: self._whole(mark) for mark in ".,"}
+        self._marks = _Pieces(self._whole)
         self._break = self._whole("\n")
         self._spaced = _Pieces(self._after_space)
         self._bare = self._spaced if self._drops_spaces else _Pieces(lambda piece: self._new_piece(piece, "", self._bare))
@@ -79,12 +85,13 @@ class TextEncoder:
 
     def _new_piece(self, piece: str, space: str, known: _Pieces) -> bytes:
         """Ids of a piece not seen before, from smaller known pieces where that is safe."""
-        if piece.isalpha() and (piece.isascii() or max(piece) <= "\xff"):
+        if piece.isalpha() and (piece.isascii() or len(piece.encode("latin-1", "ignore")) == len(piece)):
             # One word of letters is one run of merges, so the model alone can encode it.
             word = (space + (piece.lower() if self._drops_spaces else piece)).translate(self._spelling)
             return _packed([token.id for token in self._model.tokenize(word)])
-        if piece[-1:] in self._marks and piece[-2:-1].isalpha():
-            return known[piece[:-1]] + self._marks[piece[-1]]
+        letters = piece.rstrip(_MARKS)
+        if len(letters) < len(piece) and letters[-1:].lower().isalpha():  # a lower-case letter may end in a mark
+            return known[letters] + self._marks[piece[len(letters) :]]
         before, line_break, after = piece.partition("\n")
         if line_break and before and after and not before[-1].isspace() and not after[0].isspace():
             return known[before] + self._break + self._bare[after]
