@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportforge.llm.words import SPACE_CHARS, stored, text_or_empty, with_value
+from reportforge.llm.words import stored, text_or_empty, with_value
 
 # Edits (inserted, deleted or changed characters) by which lines may differ.
 MAX_EDITS = 2
-# Shorter lines, such as headings and answers, repeat by nature and are left alone.
+# Shorter lines, such as headings and answers, are alike by nature and go only if they are equal.
 MIN_LINE_CHARS = 30
 # Lines compared by one task at a time; larger groups are dealt out in blocks.
 BLOCK_LINES = 500
+HAS_WORD = r"[\p{L}\p{N}]"
 
 
 def segment_keys(line: Column, edits: int = MAX_EDITS) -> Column:
@@ -43,10 +44,9 @@ def segment_keys(line: Column, edits: int = MAX_EDITS) -> Column:
     return F.array(*keys)
 
 
-def corpus_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, line_no, line`` of the lines that are long enough to be compared."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.length("line") >= min_chars)
+def corpus_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line_no, line`` of all lines."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def _line_name() -> list[Column]:
@@ -59,7 +59,7 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int = MAX_EDITS, min
 
     ``firsts(h1, h2, first)`` has the first place of each distinct line.
     """
-    lines = corpus_lines(docs, min_chars)
+    lines = corpus_lines(docs).filter(F.length("line") >= min_chars)
     keyed = lines.select(F.xxhash64("line").alias("h1"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
     # Neighbours with the same key but another text: few lines have any.
     by_key = Window.partitionBy("key").orderBy("h1")
@@ -102,7 +102,9 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int = MAX_EDITS, min
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     """``doc_id, dropped`` with the numbers of the lines to drop, for documents that have any."""
-    lines = stored(corpus_lines(docs, min_chars).select("doc_id", "line_no", *_line_name()), "line-names")
+    # Equal lines go at any length; blank ones and short rules or brackets say nothing and stay.
+    telling = corpus_lines(docs).filter((F.length("line") >= min_chars) | F.col("line").rlike(HAS_WORD))
+    lines = stored(telling.select("doc_id", "line_no", *_line_name()), "line-names")
     firsts = stored(
         lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")),
         "line-firsts",
@@ -129,7 +131,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int
     """Drop lines of ``docs(doc_id, text)`` that occur earlier in the corpus; one row per input row.
 
     A line goes if an earlier one, by ``doc_id`` and line number, is equal or at
-    most ``edits`` edits away; lines under ``min_chars`` code points always stay.
+    most ``edits`` edits away.  Lines under ``min_chars`` code points go only if they
+    are equal, and stay if they have no letter or digit.
     Returns ``doc_id, text`` (what is left), ``n_lines`` and ``dropped_lines``
     (numbers from 0).  A null text is empty.  Rows with the same id count as one
     document and rows without an id are left as they are.  Other columns are
@@ -147,5 +150,5 @@ def documents_without_repeats(docs: DataFrame, edits: int = MAX_EDITS, min_chars
     """
     others = [F.col(c) for c in docs.columns if c != "text"]
     left = _without_repeats(docs.select("doc_id", "text", F.struct(*others).alias("_row")), edits, min_chars)
-    emptied = (F.size("dropped_lines") > 0) & (F.btrim("text", F.lit(SPACE_CHARS)) == "")
+    emptied = (F.size("dropped_lines") > 0) & ~F.col("text").rlike(HAS_WORD)
     return left.filter(~emptied).select("_row.*", "text").select(docs.columns)

@@ -19,12 +19,14 @@ def distance(a: str, b: str) -> int:
 
 
 def brute(rows, edits, least):
-    lines = [(d, i, x) for d, t in rows for i, x in enumerate((t or "").split("\n"))]
-    long = sorted(x for x in lines if len(x[2]) >= least and x[0] is not None)
+    lines = sorted((d, i, x) for d, t in rows if d is not None for i, x in enumerate((t or "").split("\n")))
     late = {
         (d, i)
-        for n, (d, i, x) in enumerate(long)
-        if any(abs(len(x) - len(y)) <= edits and distance(x, y) <= edits for *_, y in long[:n])
+        for n, (d, i, x) in enumerate(lines)
+        if any(
+            (x == y and any(c.isalnum() for c in x)) or (min(len(x), len(y)) >= least and abs(len(x) - len(y)) <= edits and distance(x, y) <= edits)
+            for *_, y in lines[:n]
+        )
     }
     return {d: "\n".join(x for i, x in enumerate((t or "").split("\n")) if (d, i) not in late) for d, t in rows}
 
@@ -50,6 +52,12 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.text for r in again} == want
 
 
+def test_short_lines_go_only_if_they_are_equal(spark):
+    rows = [(1, "All rights reserved.\n---\n\nPart 1"), (2, "Part 2\n---\n\nAll rights reserved.")]
+    got = drop_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [rows[0][1], "Part 2\n---\n"]
+
+
 def test_odd_tables(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
     line = "this line is long enough to be compared with others"
