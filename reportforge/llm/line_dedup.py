@@ -1,27 +1,51 @@
 """Removal of lines that repeat, or nearly repeat, an earlier line of the corpus.
 
+Lines are near if a few characters differ, or at most one word in ten.
+
 Two lines within ``k`` edits of each other agree on one of ``k + 1`` segments,
 moved by at most ``k`` characters.  So every line is filed under its segments for
 its own length, and looks for them at the places where a line up to ``k``
-characters shorter could have them.  Lines that meet under such a key are
-compared by an edit distance that looks only at the band of ``k`` characters
-around the diagonal.
+characters shorter could have them.
+
+Changed words leave a run of words whole whose least length follows from the
+number of words.  Of the short runs in each stretch of that length the one with
+the smallest hash is a key, so two lines with the same stretch share a key
+wherever it stands.
+
+Lines that meet under a key are compared by an edit distance that looks only at
+the band around the diagonal; for words, each word counts as one character.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportforge.llm.words import stored, text_or_empty, with_value
+from reportforge.llm.words import SPACE_RUN, stored, text_or_empty, with_value
 
 # Edits (inserted, deleted or changed characters) by which lines may differ.
 MAX_EDITS = 2
+# Lines may also differ by one inserted, deleted or changed word for each so many words.
+# The stretches in ``run_keys`` follow from this number.
+WORDS_PER_EDIT = 10
 # Shorter lines, such as headings and answers, are alike by nature and go only if they are equal.
 MIN_LINE_CHARS = 30
 # Lines compared by one task at a time; larger groups are dealt out in blocks.
 BLOCK_LINES = 500
 HAS_WORD = r"[\p{L}\p{N}]"
+# Scripts without spaces between words, from Thai to Han: each character counts as a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\x{20000}-\x{3FFFF}"
+
+
+def line_words(line: Column) -> Column:
+    """Words of ``line`` in order."""
+    # Most lines have only single spaces, at which they are cut without a pattern.
+    cut = F.when(
+        line.rlike(rf"[\x09-\x0D{_UNSPACED}]"), F.split(line, rf"(?<=[{_UNSPACED}])[\x20\x09-\x0D]*|{SPACE_RUN}")
+    ).otherwise(F.split(line, " "))
+    return F.array_remove(cut, "")
 
 
 def segment_keys(line: Column, edits: int = MAX_EDITS) -> Column:
@@ -44,6 +68,82 @@ def segment_keys(line: Column, edits: int = MAX_EDITS) -> Column:
     return F.array(*keys)
 
 
+def _with_later(values: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of ``values`` combined with the one ``step`` places later, as far as there is one."""
+
+    def combined(v: Column) -> Column:
+        left = F.size(v) - step
+        return F.zip_with(F.slice(v, 1, left), F.slice(v, 1 + step, left), lambda a, b: combine(a, b))
+
+    return with_value(values, combined)
+
+
+def run_keys(words: Column) -> Column:
+    """Hashes under which a line meets every line that differs in at most a tenth of the longer one's words.
+
+    With 10 to 19 words one may differ, so the first or the last half is equal.
+    With 20 to 39 words a stretch of at least 6 is equal, and with more one of 8.
+    """
+    none = F.array().cast("array<bigint>")
+    n = F.size(words)
+
+    def halves(hashes: Column) -> Column:
+        keys = []
+        for shorter in (n, n - 1):
+            half = F.floor(shorter / 2).cast("int")
+            keys.append(F.xxhash64(F.lit("first"), shorter, F.slice(hashes, 1, half)))
+            keys.append(F.xxhash64(F.lit("last"), shorter, F.slice(hashes, n - (shorter - half) + 1, shorter - half)))
+        return F.array(*keys)
+
+    def by_length(keys: Column) -> Column:
+        """The keys for each doubling of length in which the longer of two lines may lie."""
+        own, longest = (F.floor(F.log2(x / 20)) for x in (F.greatest(n, F.lit(40)), F.floor(n * 10 / 9)))
+        return F.flatten(
+            F.transform(F.array_distinct(F.array(own, longest)), lambda c: F.transform(keys, lambda key: key.bitwiseXOR(c)))
+        )
+
+    def stretches(hashes: Column) -> Column:
+        # Runs of four words, and the least of the three or five runs in each stretch.
+        runs = _with_later(_with_later(hashes, 1, F.xxhash64), 2, F.xxhash64)
+        of_three = _with_later(_with_later(runs, 1, F.least), 1, F.least)
+        return with_value(
+            of_three,
+            lambda least: F.concat(
+                F.when(n < 40, F.array_distinct(least)).otherwise(none),
+                F.when(n >= 36, with_value(F.array_distinct(_with_later(least, 2, F.least)), by_length)).otherwise(none),
+            ),
+        )
+
+    def keys(hashes: Column) -> Column:
+        return F.concat(F.when(n < 20, halves(hashes)).otherwise(none), F.when(n >= 18, stretches(hashes)).otherwise(none))
+
+    return F.when(n >= 9, with_value(F.transform(words, lambda w: F.xxhash64(w)), keys)).otherwise(none)
+
+
+def _only_words_count(words: Column, edits: int) -> Column:
+    """Whether a line has so many words that ``edits`` characters never change more than a tenth of them.
+
+    One character changes two words at most, where it joins or parts them.
+    """
+    return F.size(words) >= 2 * edits * WORDS_PER_EDIT
+
+
+def line_keys(line: Column, edits: int = MAX_EDITS) -> Column:
+    """Hashes under which ``line`` meets every line that is near it."""
+
+    def keys(words: Column) -> Column:
+        segments = F.when(_only_words_count(words, edits), F.array().cast("array<bigint>")).otherwise(segment_keys(line, edits))
+        return F.concat(segments, run_keys(words))
+
+    return with_value(line_words(line), keys)
+
+
+def word_marks(words: Column, seed: int) -> Column:
+    """A string with one character for each word, chosen by its hash among the 45,056 from U+1000 on."""
+    codes = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(F.lit(seed), w), F.lit(45056)) + 4096))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
 def corpus_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, line`` of all lines."""
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -55,12 +155,12 @@ def _line_name() -> list[Column]:
 
 
 def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
-    """``h1, h2`` of the distinct lines that are within ``edits`` of an earlier line.
+    """``h1, h2`` of the distinct lines that are near an earlier line.
 
     ``firsts(h1, h2, first)`` has the first place of each distinct line.
     """
     lines = corpus_lines(docs).filter(F.length("line") >= min_chars)
-    keyed = lines.select(F.xxhash64("line").alias("h1"), F.explode(segment_keys(F.col("line"), edits)).alias("key"))
+    keyed = lines.select(F.xxhash64("line").alias("h1"), F.explode(line_keys(F.col("line"), edits)).alias("key"))
     # Neighbours with the same key but another text: few lines have any.
     by_key = Window.partitionBy("key").orderBy("h1")
     before, after = F.lag("h1").over(by_key), F.lead("h1").over(by_key)
@@ -71,13 +171,33 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int = MAX_EDITS, min
     # The texts of those lines, from the document in which each occurs first.
     places = stored(firsts.join(members.select("h1").distinct(), "h1", "left_semi"), "line-places")
     wanted = places.groupBy(F.col("first.doc_id").alias("_doc")).agg(F.collect_list(F.struct("first.line_no", "h1", "h2")).alias("at"))
-    texts = stored(
+    found = (
         docs.join(wanted, F.col("doc_id") == F.col("_doc"))
         .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("at").alias("at"))
-        .select("at.h1", "at.h2", F.struct("doc_id", "at.line_no").alias("first"), F.get("lines", F.col("at.line_no")).alias("line")),
+        .select("at.h1", "at.h2", F.struct("doc_id", "at.line_no").alias("first"), F.get("lines", F.col("at.line_no")).alias("line"))
+    )
+
+    def compared(words: Column) -> Column:
+        # Two marks for each word, so that different words hardly ever count as equal.
+        return F.struct(
+            F.when(~_only_words_count(words, edits), F.col("line")).alias("line"),
+            F.size(words).alias("n"),
+            *[F.when(F.size(words) >= WORDS_PER_EDIT - 1, word_marks(words, i)).alias(f"marks{i}") for i in (0, 1)],
+        )
+
+    texts = stored(
+        found.select("h1", "h2", "first", with_value(line_words(F.col("line")), compared).alias("as")).select("h1", "h2", "first", "as.*"),
         "line-texts",
     )
-    blocks = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks"))
+    # Near lines share many keys; of the keys under which the same lines meet, one is enough.
+    groups = members.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor("h1").alias("s1"), F.bit_xor(F.xxhash64("h1")).alias("s2")
+    )
+    blocks = (
+        groups.groupBy("size", "s1", "s2")
+        .agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.col("size") / BLOCK_LINES).cast("int").alias("blocks"))
+    )
     dealt = members.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("h1"), F.col("blocks")).cast("int"))
     cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "key", "h1", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")
@@ -85,16 +205,22 @@ def near_repeats(docs: DataFrame, firsts: DataFrame, edits: int = MAX_EDITS, min
     together = (
         cells.join(texts, "h1")
         .groupBy("key", "a", "b")
-        .agg(F.collect_list(F.struct("first", "line", "h1", "h2")).alias("lines"))
+        .agg(F.collect_list(F.struct("first", "line", "n", "marks0", "marks1", "h1", "h2")).alias("lines"))
     )
 
+    def few_characters(x: Column, y: Column) -> Column:
+        close = F.abs(F.length(y["line"]) - F.length(x["line"])) <= edits
+        return close & (F.levenshtein(x["line"], y["line"], edits) >= 0)
+
+    def few_words(x: Column, y: Column) -> Column:
+        most = F.floor(F.greatest(x["n"], y["n"]) / WORDS_PER_EDIT).cast("int")
+        near = (most > 0) & (F.abs(x["n"] - y["n"]) <= most)
+        for marks in ("marks0", "marks1"):
+            near = near & (F.call_function("levenshtein", x[marks], y[marks], most) >= 0)
+        return near
+
     def repeats_earlier(x: Column) -> Column:
-        return F.exists(
-            "lines",
-            lambda y: (y["first"] < x["first"])
-            & (F.abs(F.length(y["line"]) - F.length(x["line"])) <= edits)
-            & (F.levenshtein(x["line"], y["line"], edits) >= 0),
-        )
+        return F.exists("lines", lambda y: (y["first"] < x["first"]) & (few_words(x, y) | few_characters(x, y)))
 
     late = F.transform(F.filter("lines", repeats_earlier), lambda x: F.struct(x["h1"].alias("h1"), x["h2"].alias("h2")))
     return together.select(F.explode(late).alias("line")).select("line.h1", "line.h2").distinct()
@@ -130,9 +256,10 @@ def _without_repeats(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     """Drop lines of ``docs(doc_id, text)`` that occur earlier in the corpus; one row per input row.
 
-    A line goes if an earlier one, by ``doc_id`` and line number, is equal or at
-    most ``edits`` edits away.  Lines under ``min_chars`` code points go only if they
-    are equal, and stay if they have no letter or digit.
+    A line goes if an earlier one, by ``doc_id`` and line number, is equal or near:
+    at most ``edits`` characters are inserted, deleted or changed, or at most one
+    word for each ten of the longer line.  Lines under ``min_chars`` code points go
+    only if they are equal, and stay if they have no letter or digit.
     Returns ``doc_id, text`` (what is left), ``n_lines`` and ``dropped_lines``
     (numbers from 0).  A null text is empty.  Rows with the same id count as one
     document and rows without an id are left as they are.  Other columns are

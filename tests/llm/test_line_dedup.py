@@ -18,13 +18,21 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def near(x, y, edits):
+    if abs(len(x) - len(y)) <= edits and distance(x, y) <= edits:
+        return True
+    a, b = x.split(), y.split()
+    most = max(len(a), len(b)) // 10
+    return abs(len(a) - len(b)) <= most and distance(a, b) <= most
+
+
 def brute(rows, edits, least):
     lines = sorted((d, i, x) for d, t in rows if d is not None for i, x in enumerate((t or "").split("\n")))
     late = {
         (d, i)
         for n, (d, i, x) in enumerate(lines)
         if any(
-            (x == y and any(c.isalnum() for c in x)) or (min(len(x), len(y)) >= least and abs(len(x) - len(y)) <= edits and distance(x, y) <= edits)
+            (x == y and any(c.isalnum() for c in x)) or (min(len(x), len(y)) >= least and near(x, y, edits))
             for *_, y in lines[:n]
         )
     }
@@ -52,6 +60,29 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.text for r in again} == want
 
 
+def reworded(rng, line):
+    words = line.split()
+    for _ in range(rng.randrange(len(words) // 10 + 2)):
+        at = rng.randrange(len(words))
+        words[at : at + rng.randrange(2)] = rng.choice([[], ["new"], [f"x{rng.randrange(99)}"]])
+    return " ".join(words)
+
+
+def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
+    rng = random.Random(8)
+    pool = [" ".join(sentence(rng, n)) for n in (9, 10, 11, 18, 19, 20, 21, 29, 30, 36, 39, 40, 43, 44, 79, 80, 88, 130)]
+    rows = [(i, "\n".join(reworded(rng, line) for line in pool)) for i in range(9)]
+    got = drop_repeated_lines(documents(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in got} == brute(rows, 2, 30)
+    assert sum(len(r.dropped_lines) for r in got) > 60
+
+
+def test_text_without_spaces(spark):
+    line = "".join(chr(0x4E00 + i * 7) for i in range(60))
+    rows = [(1, line), (2, line[:20] + "一二三四" + line[24:]), (3, line[::-1])]
+    assert [r.text for r in drop_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()] == [line, "", line[::-1]]
+
+
 def test_short_lines_go_only_if_they_are_equal(spark):
     rows = [(1, "All rights reserved.\n---\n\nPart 1"), (2, "Part 2\n---\n\nAll rights reserved.")]
     got = drop_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
