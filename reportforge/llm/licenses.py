@@ -6,6 +6,9 @@ paragraphs, among them a bounded sample of the corpus.  Its probabilities are
 calibrated on paragraphs left out of the training, and a prediction counts only
 if the paragraph also resembles a notice of that family; otherwise the family
 is ``unknown``.
+
+A line is a paragraph, and so are lines over which a sentence is wrapped, as in
+the comment at the top of a source file.
 """
 
 from __future__ import annotations
@@ -30,9 +33,15 @@ NGRAM_WORDS = 3
 SAMPLE_PARAGRAPHS = 400
 # Least share of a notice's word pairs that a paragraph must hold to confirm its family.
 CONFIRM_OVERLAP = 0.6
+# By how much wrapped lines must resemble a notice more than the best of them does alone.
+WRAPPED_GAIN = 0.2
 NONE, UNKNOWN = "none", "unknown"
 
 _WORD = re.compile(r"[^\W_]+")
+# Comment marks around the text of a line.
+_COMMENT = re.compile(r"\s*(?:(?:[#*;%|!>]+|//+[!/]*|/\*+|--+|<!--+|\(\*+|\"{3}|'{3}|dnl\b|rem\b)\s*)*", re.IGNORECASE)
+_COMMENT_END = re.compile(r"(?:\s|\*+/|--+>|\*+\)|[*#|]|\"{3}|'{3})+\Z")
+_SENTENCE_END = re.compile(r"[.!?:][)\"'\u201d\u2019]*\Z")
 FOUND_SCHEMA = (
     "doc_id bigint, paragraph int, start bigint, length bigint, family string, predicted string, "
     "probability double, overlap double"
@@ -105,10 +114,39 @@ def train_classifier(spark: SparkSession, ordinary: list[str]) -> LicenseModel:
     return LicenseModel(whole.families, whole.features, whole.weights, whole.intercepts, scale)
 
 
+@dataclass(frozen=True)
+class Line:
+    """A line without comment marks: its number, where its text starts, and the text."""
+
+    number: int
+    start: int
+    text: str
+
+
+def wrapped_lines(text: str) -> Iterator[list[Line]]:
+    """Runs of two or more lines of which none but the last is blank or ends a sentence."""
+    run: list[Line] = []
+    at = 0
+    for number, line in enumerate(text.split("\n")):
+        skip = _COMMENT.match(line).end()
+        bare = line[skip:]
+        end = _COMMENT_END.search(bare) if bare and not bare[-1].isalnum() else None
+        bare = bare[: end.start()] if end else bare
+        if bare:
+            run.append(Line(number, at + skip, bare))
+        if not bare or _SENTENCE_END.search(bare[-4:]):
+            if len(run) > 1:
+                yield run
+            run = []
+        at += len(line) + 1
+    if len(run) > 1:
+        yield run
+
+
 def scan_licenses(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> DataFrame:
     """Find licence notices in ``docs(doc_id, text)``, one row per notice.
 
-    Returns ``doc_id, paragraph`` (its number from 0, lines being paragraphs),
+    Returns ``doc_id, paragraph`` (the number of its first line, from 0),
     ``start`` and ``length`` in code points, ``family`` (``unknown`` if no notice
     of the predicted family is similar), ``predicted, probability`` (that the
     paragraph is a licence notice at all) and ``overlap`` with the most similar
@@ -121,23 +159,63 @@ def scan_licenses(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -
     notices = {family: [word_pairs(text) for text in texts] for family, texts in NOTICES.items()}
     pairs = set().union(*(p for family in notices.values() for p in family))
 
+    def judge(paragraph: str) -> tuple[str, str, float, float] | None:
+        """Family, predicted family, probability and overlap of a notice."""
+        found = word_pairs(paragraph)
+        # A paragraph that shares no word pair with any notice is ordinary text.
+        if pairs.isdisjoint(found):
+            return None
+        chances = model.probabilities(paragraph)
+        if chances[0] >= 0.5:
+            return None
+        predicted = model.families[1 + int(np.argmax(chances[1:]))]
+        overlap = max(len(n & found) / len(n) for n in notices[predicted])
+        return predicted if overlap >= CONFIRM_OVERLAP else UNKNOWN, predicted, float(1 - chances[0]), overlap
+
+    def wrapped_notice(run: list[Line]) -> tuple[int, tuple[str, str, float, float]] | None:
+        """Place in ``run`` of the line on which a notice begins, and what it is."""
+        joined = word_pairs(" ".join(line.text for line in run))
+        alone = [word_pairs(line.text) for line in run]
+        best = None
+        for notice in (n for family in notices.values() for n in family):
+            whole = len(notice & joined) / len(notice)
+            if whole < CONFIRM_OVERLAP or whole < WRAPPED_GAIN + max(len(notice & a) / len(notice) for a in alone):
+                continue
+            if best is None or (whole, len(notice)) > best[:2]:
+                best = whole, len(notice), notice
+        if best is None:
+            return None
+        # It begins with the lines before its fullest one that also hold parts of it, and its sentence ends with the run.
+        hits = [len(best[2] & a) for a in alone]
+        first = hits.index(max(hits))
+        while first > 0 and hits[first - 1]:
+            first -= 1
+        judged = judge(" ".join(line.text for line in run[first:]))
+        return (first, judged) if judged and judged[0] != UNKNOWN else None
+
+    def notices_in(text: str) -> Iterator[tuple]:
+        """``paragraph, start, length`` and judgement of each notice, in order."""
+        single = {}
+        start = 0
+        for number, line in enumerate(text.split("\n")):
+            if judged := judge(line):
+                single[number] = (number, start, len(line), *judged)
+            start += len(line) + 1
+        for run in wrapped_lines(text):
+            if found := wrapped_notice(run):
+                first, last, judged = run[found[0]], run[-1], found[1]
+                # Parts of the notice aren't notices of their own; a line that names another licence is.
+                for number in range(first.number, last.number + 1):
+                    if number in single and single[number][3] in (UNKNOWN, judged[0]):
+                        del single[number]
+                single[first.number - 0.5] = (first.number, first.start, last.start + len(last.text) - first.start, *judged)
+        return (single[place] for place in sorted(single))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for given in batches:
             rows = []
             for doc, text in zip(given.column(0).to_pylist(), given.column(1), strict=True):
-                start = 0
-                for number, paragraph in enumerate(text.as_py().split("\n")):
-                    found = word_pairs(paragraph)
-                    # A paragraph that shares no word pair with any notice is ordinary text.
-                    if not pairs.isdisjoint(found):
-                        chances = model.probabilities(paragraph)
-                        if chances[0] < 0.5:
-                            best = 1 + int(np.argmax(chances[1:]))
-                            overlap = max(len(n & found) / len(n) for n in notices[model.families[best]])
-                            predicted = model.families[best]
-                            family = predicted if overlap >= CONFIRM_OVERLAP else UNKNOWN
-                            rows.append((doc, number, start, len(paragraph), family, predicted, float(1 - chances[0]), overlap))
-                    start += len(paragraph) + 1
+                rows += [(doc, *notice) for notice in notices_in(text.as_py())]
             if rows:
                 names = [part.split()[0] for part in FOUND_SCHEMA.split(", ")]
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64(), pa.float64()]

@@ -39,5 +39,41 @@ def test_held_out_notices_and_ordinary_text(spark):
     assert families[None] == "cc-by"
 
 
+# Openings of the usual headers, wrapped as in source files.
+WRAPPED = {
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "lgpl": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+}
+
+
+def test_wrapped_notices_are_found_whole(spark):
+    rows = []
+    for family, notice in WRAPPED.items():
+        for before, mark, after in (("", "", ""), ("#!/bin/sh\n#\n", "# ", "\n#\nrun it"), ("/*\n", " * ", "\n */\nint x;")):
+            rows.append((len(rows), before + mark + notice.replace("\n", "\n" + mark) + after, family))
+    got = scan_licenses(documents(spark, rows)).collect()
+    found = {r.doc_id: (r.family, r.start, r.length) for r in got}
+    assert len(got) == len(rows)
+    for i, text, family in rows:
+        start = text.index(WRAPPED[family][:12])
+        end = text.index(WRAPPED[family][-8:]) + 8
+        assert found[i] == (family, start, end - start)
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
