@@ -24,15 +24,18 @@ from reportforge.llm.page_examples import EXAMPLE_PAGES
 from reportforge.llm.words import text_or_empty
 
 # Elements whose content is never page text.
-_SILENT = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
+_SILENT = "script|style|title|template|textarea|iframe"
+# The same, but only up to their own closing tag: without one, just the tag is left out.
+_SILENT_IF_CLOSED = "noscript|select|button|svg|object"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?!svg\b[^>]*/>)({_SILENT_IF_CLOSED})\b[^>]*+>(?:[^<]++|<(?!/?\2\b))*+</\2\s*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z][^>]*+>|<[!?][^>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
-    "time tt u var wbr br td th input label".split()
+    "time tt u var wbr br td th input label noscript select button svg object".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, and words in class, id or role, that name a part other than the main text.
@@ -90,23 +93,23 @@ def page_blocks(page: str) -> list[Block]:
         if mark.start() > at:
             add(page[at : mark.start()])
         at = mark.end()
-        tag = (mark[3] or "").lower()
+        tag = (mark[4] or "").lower()
         if not tag:
             continue
         if tag in _INLINE:
             if tag == "a":
-                in_link = not mark[2]
+                in_link = not mark[3]
             if tag in ("br", "td", "th"):
                 plain.append(" ")
             continue
         close_block()
         if tag in _VOID:
             continue
-        if not mark[2]:
+        if not mark[3]:
             if open_tags[-1][0] == "p":  # a paragraph ends where the next block starts
                 open_tags.pop()
             _, other, article = open_tags[-1]
-            open_tags.append((tag, other or _is_other(tag, mark[4], article), article or tag in ("article", "main")))
+            open_tags.append((tag, other or _is_other(tag, mark[5], article), article or tag in ("article", "main")))
         elif any(name == tag for name, *_ in open_tags):
             while open_tags.pop()[0] != tag:
                 pass

@@ -29,5 +29,14 @@ def test_article_without_the_rest(spark):
     assert got[5].text.startswith("cut")
 
 
+def test_silent_elements_without_a_closing_tag(spark):
+    marks = ["<svg class='i'/>", "<button>", "<select>", "<object data=x>", "<noscript>", "<svg>"]
+    made = [PAGE.replace("Nobody", mark + "Nobody") for mark in marks]
+    made += [PAGE.replace("Nobody", "<button>Nobody").replace("</article>", "<button>Send</button></article>")]
+    made += [PAGE.replace("Nobody", "<button class=b>Send <b>it</b></button><svg><title>x</title></svg>Nobody")]
+    got = {r.page_id: r.text for r in extract_pages(pages(spark, enumerate(made))).collect()}
+    assert [got[i] for i in range(len(made))] == [TEXT] * len(made)
+
+
 def test_empty_table(spark):
     assert extract_pages(pages(spark, [])).count() == 0
