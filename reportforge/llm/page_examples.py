@@ -31,4 +31,9 @@ EXAMPLE_PAGES = (
     <section id="comments"><p>- My children asked for a second bowl, which never happens with anything that has leeks in it.</p></section>
     <div class="sidebar"><p>- Our cook has written about food for twenty years and lives by the sea with two cats.</p></div>
     <footer><p>- Write to us at the address below if you would like to use a recipe in your own book or paper.</p></footer>""",
+    """<body class="single-post right-sidebar"><form id="page-form"><div class="top-menu"><a href="/">- Start</a></div>
+    <div class="with-sidebar"><h1>+ A bench for the pond</h1><p>+ The village has built a new bench beside the pond, made from the oak that
+    fell in the last storm of the winter.</p><p>+ It seats five.</p><p>+ Two carpenters worked on it for a week and asked for nothing but
+    their lunch, which the school kitchen was happy to cook.</p></div>
+    <div class="sidebar"><p>- Our paper is printed every second Friday and is free for all who live here.</p></div></form></body>""",
 )

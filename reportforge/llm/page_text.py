@@ -45,6 +45,11 @@ _OTHER_NAMES = frozenset(
     "consent notice comment comments reply replies form newsletter subscribe signup share social related breadcrumb "
     "breadcrumbs popup modal widget pagination disclaimer".split()
 )
+# Parts that are never a mere frame around the main text, and names of parts that may be longer than it.
+_FIXED_TAGS = frozenset("nav footer aside dialog menu".split())
+_TALK_NAMES = frozenset("comment comments reply replies".split())
+# Words of running text outside all named parts from which on a page has its main text there.
+_RUNNING_WORDS = 20
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -59,18 +64,62 @@ class Block:
     article: bool
 
 
-def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
+@dataclass
+class Part:
+    """An element whose tag or name says that it isn't main text, with the words in it."""
+
+    parent: int
+    tag: str
+    talk: bool
+    words: int = 0
+    article_words: int = 0
+
+
+def _names(attributes: str) -> set[str]:
+    return {n for m in _NAMED.finditer(attributes) for n in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
+
+
+def _is_other(tag: str, names: set[str], in_article: bool) -> bool:
+    if tag in ("html", "body"):  # their names describe the whole page
+        return False
     if tag in _OTHER_TAGS or (tag == "header" and not in_article):
         return True
-    names = {n for m in _NAMED.finditer(attributes) for n in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
     return not names.isdisjoint(_OTHER_NAMES) or ("header" in names and not in_article)
 
 
+def _other_parts(parts: list[Part], blocks: list[Block], places: list[tuple[int, int | None]]) -> list[bool]:
+    """Which parts are other than main text, and not just a frame around the article or most of the page.
+
+    ``places`` has for each block its innermost part, and that of the article it is in.
+    """
+    free = 0.0
+    for block, (part, article_part) in zip(blocks, places, strict=True):
+        if part < 0:
+            free += block.words * (1 - block.links)
+        else:
+            parts[part].words += block.words
+            parts[part].article_words += block.words * (part == article_part)
+    for part in reversed(parts):
+        if part.parent >= 0:
+            parts[part.parent].words += part.words
+            parts[part.parent].article_words += part.article_words
+    total = sum(b.words for b in blocks)
+    other: list[bool] = []
+    for part in parts:
+        frame = part.article_words > free and not part.talk
+        if free < _RUNNING_WORDS:
+            frame = frame or part.article_words > 0 or 2 * part.words > total
+        other.append(part.tag in _FIXED_TAGS or not frame or (part.parent >= 0 and other[part.parent]))
+    return other
+
+
 def page_blocks(page: str) -> list[Block]:
     """Cut a page into blocks, with character references decoded and white space collapsed."""
     blocks: list[Block] = []
-    # Open block-level elements: name, whether inside another part, whether inside an article.
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    parts: list[Part] = []
+    places: list[tuple[int, int | None]] = []
+    # Open block-level elements: name, innermost part, and the innermost part around the article if inside one.
+    open_tags: list[tuple[str, int, int | None]] = [("", -1, None)]
     plain: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -79,7 +128,9 @@ def page_blocks(page: str) -> list[Block]:
         words = html.unescape("".join(plain)).split()
         if words:
             in_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append(Block(" ".join(words), len(words), min(1.0, in_links / len(words)), *open_tags[-1][1:]))
+            _, part, article = open_tags[-1]
+            blocks.append(Block(" ".join(words), len(words), min(1.0, in_links / len(words)), False, article is not None))
+            places.append((part, article))
         plain.clear()
         linked.clear()
 
@@ -108,13 +159,24 @@ def page_blocks(page: str) -> list[Block]:
         if not mark[3]:
             if open_tags[-1][0] == "p":  # a paragraph ends where the next block starts
                 open_tags.pop()
-            _, other, article = open_tags[-1]
-            open_tags.append((tag, other or _is_other(tag, mark[5], article), article or tag in ("article", "main")))
+            _, part, article = open_tags[-1]
+            names = _names(mark[5])
+            if _is_other(tag, names, article is not None):
+                parts.append(Part(part, tag, not names.isdisjoint(_TALK_NAMES)))
+                part = len(parts) - 1
+            elif tag in ("article", "main"):
+                article = part
+            if article is None and tag in ("article", "main"):
+                article = -2  # the element is itself a named part
+            open_tags.append((tag, part, article))
         elif any(name == tag for name, *_ in open_tags):
             while open_tags.pop()[0] != tag:
                 pass
     add(page[at:])
     close_block()
+    other = _other_parts(parts, blocks, places)
+    for block, (part, _) in zip(blocks, places, strict=True):
+        block.other = part >= 0 and other[part]
     return blocks
 
 

@@ -29,6 +29,16 @@ def test_article_without_the_rest(spark):
     assert got[5].text.startswith("cut")
 
 
+def test_names_of_the_whole_page_and_frames_around_the_article(spark):
+    body = PAGE.replace("<body>", '<body class="single-post right-sidebar">')
+    form = PAGE.replace("<body>", "<body><form action=/>").replace("</body>", "</form></body>").replace("<form><p>Name</p><input name=x></form>", "")
+    frame = PAGE.replace("<article>", '<div class="has-sidebar"><article>').replace("</article>", "</article></div>")
+    plain = PAGE.replace("<body>", '<body class="no-sidebar"><div class="left-menu">').replace("<article>", "<div>").replace("</article>", "</div>")
+    got = {r.page_id: r.text for r in extract_pages(pages(spark, enumerate([body, form, frame, plain]))).collect()}
+    assert [got[i] for i in range(3)] == [TEXT] * 3
+    assert "came from the north" in got[3]
+
+
 def test_silent_elements_without_a_closing_tag(spark):
     marks = ["<svg class='i'/>", "<button>", "<select>", "<object data=x>", "<noscript>", "<svg>"]
     made = [PAGE.replace("Nobody", mark + "Nobody") for mark in marks]
