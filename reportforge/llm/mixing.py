@@ -4,8 +4,10 @@ Each source gets a token budget.  Whole passes over a source are taken as
 often as they fit, and the rest of the budget is filled by the documents whose
 hash lies below a threshold.  The threshold comes from token sums by source and
 hash bucket: the bucket in which the budget runs out is split into finer
-buckets, and only that one.  The documents are then filtered by comparison, so
-nothing is sorted and a larger budget always keeps what a smaller one took.
+buckets, and only that one.  The document at which it runs out is taken if the
+sum then ends nearer to the budget.  The documents are then filtered by
+comparison, so nothing is sorted and a larger budget always keeps what a smaller
+one took.
 """
 
 from __future__ import annotations
@@ -87,11 +89,15 @@ def hash_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         edge = (
             sums.withColumn("_until", F.sum("_sum").over(running))
             .join(state.select(F.col("source").alias("_t"), "_left"), F.col("_s").eqNullSafe(F.col("_t")))
-            .filter(F.col("_until") <= F.col("_left"))
+            .withColumn("_fits", F.col("_until") <= F.col("_left"))
             .groupBy("_s")
-            .agg(F.max("_bucket").alias("_full"), F.max("_until").alias("_spent"))
+            .agg(
+                F.max(F.when(F.col("_fits"), F.col("_bucket"))).alias("_full"),
+                F.max(F.when(F.col("_fits"), F.col("_until"))).alias("_spent"),
+                F.min(F.when(~F.col("_fits"), F.struct("_bucket", "_sum"))).alias("_next"),
+            )
         )
-        # The bucket after the last one that fits whole is refined by the next bits.
+        # The first bucket with documents that doesn't fit whole is refined by the next bits.
         state = stored(
             state.join(edge, F.col("source").eqNullSafe(F.col("_s")), "left").select(
                 "source",
@@ -99,12 +105,14 @@ def hash_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
                 "target",
                 "passes",
                 (F.col("_left") - F.coalesce("_spent", F.lit(0))).alias("_left"),
-                (F.shiftleft("threshold", take) + F.coalesce(F.col("_full") + 1, F.lit(0))).alias("threshold"),
+                (F.shiftleft("threshold", take) + F.coalesce("_next._bucket", F.col("_full") + 1, F.lit(0))).alias("threshold"),
+                F.col("_next._sum").alias("_edge"),
             ),
             "mix-thresholds",
         )
         skip += take
-    return state.drop("_left")
+    nearer = F.coalesce(2 * F.col("_left") > F.col("_edge"), F.lit(False))
+    return state.withColumn("threshold", F.col("threshold") + nearer.cast("int")).drop("_left", "_edge")
 
 
 def mix_key() -> Column:

@@ -60,6 +60,17 @@ def test_larger_budgets_keep_what_smaller_ones_took(spark):
     assert all(large[k] >= n for k, n in small.items()) and sum(large.values()) > sum(small.values())
 
 
+def test_few_long_documents_end_within_half_a_document(spark):
+    rng = random.Random(5)
+    sizes = [rng.choice([30, 200, 900]) for _ in range(240)]
+    table = [(i, " ".join(sentence(rng, n)), f"s{i % 20}") for i, n in enumerate(sizes)]
+    taken, target = defaultdict(int), {}
+    for r in mix_documents(documents(spark, table)).collect():
+        taken[r.source] += r.copies * r.size
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 450 for s in target)
+
+
 def test_odd_tables(spark):
     assert mix_documents(documents(spark, [])).count() == 0
     assert [r.target for r in mix_documents(documents(spark, [(1, None), (2, " ")])).collect()] == [0.0, 0.0]
