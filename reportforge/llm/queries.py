@@ -13,6 +13,7 @@ from reportforge.llm.near_dedup import near_components
 from reportforge.llm.packing import pack_documents
 from reportforge.llm.page_text import extract_pages
 from reportforge.llm.quality import judge_documents
+from reportforge.llm.simhash import simhash_components
 from reportforge.llm.token_store import read_documents, with_global_start, write_token_shards
 from reportforge.llm.tokens import vocabulary_file
 from reportforge.session import read_table, scratch_path
@@ -74,3 +75,8 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the weighted mix takes from each document."""
     mixed = mix_documents(read_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def fingerprint_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose SimHash fingerprints differ in three bits at most."""
+    return simhash_components(read_table(spark, base_dir, "documents"), shingle_words=3)
