@@ -254,7 +254,9 @@ def near_words(words: DataFrame) -> DataFrame:
             depth = (-(-r["count"] // CELL_WORDS) - 1).bit_length()
             trees[r["length"]] = upper_planes(letter_counts(chosen[r["length"]]), depth)
     cells = words.select("word", "n").mapInArrow(_dealt(trees), "tree bigint, cell bigint, word string, n bigint, own boolean")
-    found = cells.groupBy("tree", "cell").applyInArrow(_searched_cell, "word string, n_near bigint, form string, form_n bigint")
+    # A fixed number of partitions: cells take little space but long to search, so merged partitions would leave cores idle.
+    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = cells.repartition(partitions, "tree", "cell").groupBy("tree", "cell").applyInArrow(_searched_cell, "word string, n_near bigint, form string, form_n bigint")
     best = F.min(F.struct((-F.col("form_n")).alias("_less"), "form", "form_n")).alias("_best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select("word", "n_near", "_best.form", "_best.form_n")
 
