@@ -215,6 +215,9 @@ def _searched_cell(cell: pa.Table) -> pa.Table:
 def _dealt(trees: dict[int, Plane | int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Copy each word to the cells that it lies in or can reach, in the trees of its own and the next length."""
 
+    names = ["tree", "cell", "word", "n", "own"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.bool_()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = np.array(batch.column(0).to_pylist(), dtype=object)
@@ -229,7 +232,7 @@ def _dealt(trees: dict[int, Plane | int]) -> Callable[[Iterator[pa.RecordBatch]]
                         rows = same[who]
                         own = inside & (longer == 0)
                         columns = [np.full(len(rows), tree), np.full(len(rows), cell), words[rows], n[rows], own]
-                        yield pa.record_batch([pa.array(c) for c in columns], names=["tree", "cell", "word", "n", "own"])
+                        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     return run
 

@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from reportforge.llm import spelling
-from reportforge.llm.spelling import spelling_variants
+from reportforge.llm.spelling import _dealt, letter_counts, spelling_variants, upper_planes
 from tests.llm.rows import documents
 
 
@@ -68,5 +69,15 @@ def test_variants_match_a_comparison_of_all_pairs(spark, monkeypatch, cell):
     assert any(r[1] and r[1] != r[2] for r in want)
 
 
+def test_every_batch_has_the_same_schema():
+    rng = random.Random(1)
+    tree = upper_planes(letter_counts(["".join(rng.choice("abcdef") for _ in range(8)) for _ in range(300)]), 4)
+    # No edit of this word reaches most cells.
+    far = pa.record_batch([pa.array(["zzzzzzzz"]), pa.array([3])], names=["word", "n"])
+    batches = list(_dealt({8: tree})(iter([far])))
+    assert len({str(batch.schema) for batch in batches}) == 1
+    assert sum(batch.column("own").to_pylist().count(True) for batch in batches) == 1
+
+
 def test_empty_table(spark):
     assert spelling_variants(documents(spark, [])).count() == 0
