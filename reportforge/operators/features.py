@@ -11,17 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import PCA, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportforge.functions.parsing import keyword_ids_in_order, keyword_ids_numeric
+from reportforge.operators.word_vectors import embed, keyword_vectors
+from reportforge.session import run_concurrently
 
 MEASUREMENT_COLUMNS = ("f1", "f2", "f3", "f4")
 
-# Keyword vectors are drawn from -HASH_RANGE to HASH_RANGE and kept in steps of 1 / VECTOR_UNIT.
-HASH_RANGE = 1000
-VECTOR_UNIT = 1_000_000
-
 
 def binarize_feedback(df: DataFrame, col: str = "result", mode: str = "label") -> DataFrame:
     """Replace ``col`` by a binary outcome.
@@ -69,52 +67,19 @@ def interaction_features(rec_log: DataFrame, user_keywords: DataFrame, items: Da
     )
 
 
-def keyword_vectors(lists: DataFrame, size: int = 5, seed: int = 5) -> DataFrame:
-    """(keyword, parts): a vector for every keyword from the lists it occurs in, by random indexing.
-
-    Each keyword has a fixed pseudo-random vector of small integers.  A list's
-    context is the sum of these over its keywords, and a keyword's vector is the
-    mean context of its occurrences, so keywords of similar lists lie close
-    together.  All sums are of integers and don't depend on their order: the same
-    lists and seed give the same vectors on any number of partitions.  ``parts``
-    are in units of 1 / (``VECTOR_UNIT`` * ``HASH_RANGE``).
-    """
-
-    def context(part: int) -> Column:
-        def drawn(keyword: Column) -> Column:
-            return F.pmod(F.xxhash64(keyword, F.lit(seed), F.lit(part)), F.lit(2 * HASH_RANGE + 1)) - HASH_RANGE
-
-        return F.aggregate("keywords", F.lit(0).cast("bigint"), lambda total, keyword: total + drawn(keyword))
-
-    parts = [f"_c{i}" for i in range(size)]
-    seen = lists.select("keywords", *[context(i).alias(c) for i, c in enumerate(parts)])
-    sums = seen.select(F.explode("keywords").alias("keyword"), *parts).groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in parts]
-    )
-    return sums.select("keyword", F.array(*[F.round(F.col(c) / F.col("_n") * VECTOR_UNIT).cast("bigint") for c in parts]).alias("parts"))
-
-
-def embed(lists: DataFrame, vectors: DataFrame, size: int = 5) -> DataFrame:
-    """Mean keyword vector per row as ``array<double>`` (zeros for an empty list).
-
-    The first column of ``lists`` is its key; rows that repeat a key share the
-    mean over all their keywords.
-    """
-    key = lists.columns[0]
-    words = lists.select(key, F.explode_outer("keywords").alias("keyword")).join(vectors, "keyword", "left")
-    scale = F.greatest(F.count("parts"), F.lit(1)) * float(VECTOR_UNIT * HASH_RANGE)
-    means = [F.coalesce(F.sum(F.col("parts")[i]), F.lit(0)) / scale for i in range(size)]
-    return words.groupBy(key).agg(F.array(*means).alias("vector"))
+def list_vectors(user_keywords: DataFrame, items: DataFrame, size: int = 5, seed: int = 5) -> tuple[DataFrame, DataFrame]:
+    """``(user_id, vector)`` and ``(item_id, vector)`` from keyword vectors trained apart, side by side."""
+    kinds = [user_keyword_lists(user_keywords), item_keyword_lists(items)]
+    trained = run_concurrently([lambda lists=lists: keyword_vectors(lists, size, seed) for lists in kinds])
+    users, item_vectors = (embed(lists, vectors, size) for lists, vectors in zip(kinds, trained, strict=True))
+    return users, item_vectors
 
 
 def keyword_embeddings(user_keywords: DataFrame, items: DataFrame, size: int = 5, seed: int = 5) -> DataFrame:
     """(kind, id, vector) for every user and item, with separate keyword vectors for the two kinds."""
-    users = user_keyword_lists(user_keywords)
-    item_lists = item_keyword_lists(items)
-    user_vecs = embed(users, keyword_vectors(users, size, seed), size)
-    item_vecs = embed(item_lists, keyword_vectors(item_lists, size, seed), size)
-    return user_vecs.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "vector").unionByName(
-        item_vecs.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "vector")
+    users, item_vectors = list_vectors(user_keywords, items, size, seed)
+    return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "vector").unionByName(
+        item_vectors.select(F.lit("item").alias("kind"), F.col("item_id").alias("id"), "vector")
     )
 
 

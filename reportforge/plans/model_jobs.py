@@ -20,7 +20,8 @@ from reportforge.operators import sampling as sa
 from reportforge.operators.metrics import classification_metrics, confusion_counts, rmse
 from reportforge.operators.ratings import top_items_with_support
 from reportforge.operators.relational import column_summary
-from reportforge.operators.recommend import top_unrated
+from reportforge.operators.recommend import most_similar, top_unrated
+from reportforge.operators.word_vectors import embed, keyword_vectors
 from reportforge.session import durable, read_table, run_concurrently, scratch_path
 from reportforge.sources.sinks import sink_tsv
 
@@ -68,6 +69,14 @@ def keyword_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def similar_items(spark: SparkSession, base_dir: str, k: int = 10, size: int = 10) -> DataFrame:
+    """The ten items closest in meaning to every item, by keyword vectors learned from user and item lists."""
+    items = fe.item_keyword_lists(read_table(spark, base_dir, "rec_items"))
+    lists = items.select("keywords").unionByName(user_keyword_lists(spark, base_dir).select("keywords"))
+    known = items.filter(F.size("keywords") > 0)
+    return most_similar(embed(known, keyword_vectors(lists, size), size), k)
+
+
 def _acceptance_sides(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The train and test rows of the 80/20 split by ``user_id:item_id``."""
     keyed = rows.withColumn("_train", train_side(pair_key(col("user_id"), col("item_id")), 0.8, seed))
@@ -124,11 +133,10 @@ def _write_reports(reports: dict[str, DataFrame], folder: str) -> None:
 
 def acceptance_examples(rec_log: DataFrame, user_keywords: DataFrame, items: DataFrame, seed: int = 5) -> DataFrame:
     """Labelled recommendations with ten features: the item's keyword vector, then the user's."""
-    users = fe.user_keyword_lists(user_keywords)
-    item_lists = fe.item_keyword_lists(items)
-    user_vecs = fe.embed(users, fe.keyword_vectors(users, 5, seed)).withColumnRenamed("vector", "_user")
-    item_vecs = fe.embed(item_lists, fe.keyword_vectors(item_lists, 5, seed)).withColumnRenamed("vector", "_item")
-    rows = fe.join_features(fe.acceptance_labels(rec_log), item_vecs, user_vecs)
+    user_vecs, item_vecs = fe.list_vectors(user_keywords, items, 5, seed)
+    rows = fe.join_features(
+        fe.acceptance_labels(rec_log), item_vecs.withColumnRenamed("vector", "_item"), user_vecs.withColumnRenamed("vector", "_user")
+    )
     return rows.select("user_id", "item_id", "label", array_to_vector(F.concat("_item", "_user")).alias("features"))
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportforge.operators import features as fe
-from reportforge.operators import metrics, models, recommend
+from reportforge.operators import metrics, models, recommend, word_vectors
 from reportforge.plans import business_reports, model_jobs, trip_reports
 from reportforge.session import read_table
 from tests.conftest import data_dir
@@ -258,11 +258,67 @@ def test_weighted_split_parts(spark, sf001):
 def test_keyword_vectors_ignore_partitioning(spark, sf001):
     lists = fe.user_keyword_lists(read_table(spark, sf001, "user_keywords"))
     few, many = (
-        {r["keyword"]: r["parts"] for r in fe.keyword_vectors(lists.repartition(n)).collect()} for n in (3, 8)
+        {r["keyword"]: r["parts"] for r in word_vectors.keyword_vectors(lists.repartition(n)).collect()} for n in (3, 8)
     )
     assert few == many
 
 
+def test_keywords_of_a_group_lie_together(spark):
+    # Made-up lists: five groups of twelve keywords, mixed with keywords that any list may hold.
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(1500):
+        words = [f"g{i % 5}-{j}" for j in rng.choice(12, 5, replace=False)] + [f"any-{j}" for j in rng.integers(0, 30, 2)]
+        rows.append((i, words))
+    rows += [(2000 + i, [f"alone-{i}"]) for i in range(50)] + [(3000, []), (3001, None)]
+    lists = spark.createDataFrame(rows, "user_id bigint, keywords array<string>")
+    vectors = {r["keyword"]: np.array(r["parts"], float) for r in word_vectors.keyword_vectors(lists).collect()}
+    grouped = sorted(k for k in vectors if k.startswith("g"))
+    for word in grouped:
+        distance = {other: np.linalg.norm(vectors[word] - vectors[other]) for other in grouped if other != word}
+        nearest = sorted(distance, key=distance.get)[:11]
+        assert {other.split("-")[0] for other in nearest} == {word.split("-")[0]}
+
+
+def test_keyword_vectors_of_few_or_no_lists(spark):
+    lists = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "a"])], "user_id bigint, keywords array<string>")
+    assert {r["keyword"]: len(r["parts"]) for r in word_vectors.keyword_vectors(lists).collect()} == {"a": 5, "b": 5}
+    assert word_vectors.keyword_vectors(lists.limit(0)).count() == 0
+
+
+def test_most_similar_items(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 6)
+    rng = np.random.default_rng(2)
+    vectors = {i: rng.integers(-3, 4, 3).astype(float) for i in range(40)}
+    vectors |= {50: np.zeros(3), 51: vectors[3] * 2}
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "item_id bigint, vector array<double>")
+
+    def cosine(a, b):
+        size = np.linalg.norm(a) * np.linalg.norm(b)
+        return round(float(a @ b / size), 9) if size else 0.0
+
+    want = {}
+    for i, a in vectors.items():
+        order = sorted((-cosine(a, b), j) for j, b in vectors.items() if j != i)[:10]
+        want |= {(i, rank): (j, -less) for rank, (less, j) in enumerate(order, 1)}
+    got = {(r["item_id"], r["rank"]): (r["similar_item_id"], r["similarity"]) for r in recommend.most_similar(items).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[key][0] == want[key][0] and abs(got[key][1] - want[key][1]) < 1e-8 for key in want)
+
+
+def test_similar_items_share_a_category(spark):
+    base = data_dir("sf0.1")
+    items = {r["item_id"]: r for r in read_table(spark, base, "rec_items").collect()}
+    rows = model_jobs.similar_items(spark, base).collect()
+    apart = [r for r in rows if not set(items[r["item_id"]]["keywords"].split(";")) & set(items[r["similar_item_id"]]["keywords"].split(";"))]
+
+    def matching(some):
+        top = [(items[r["item_id"]]["category"].split(".")[0], items[r["similar_item_id"]]["category"].split(".")[0]) for r in some]
+        return sum(a == b for a, b in top) / len(top)
+
+    assert matching(rows) >= 0.6 and matching(apart) >= 0.5
+
+
 def test_factorisation_takes_64_bit_ids(spark):
     rows = [(3_000_000_000 + u, -5_000_000_000 + i, float((u + i) % 3)) for u in range(12) for i in range(9)]
     ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
