@@ -155,18 +155,23 @@ def stations_per_zip_approx(trips: DataFrame, lg_registers: int = 12) -> DataFra
     )
 
 
-def trip_hour(date: Column) -> Column:
-    """``YYYY-MM-DD HH`` of a local time written ``M/D/YYYY H:MM``; NULL for other text and impossible dates.
+def trip_minute(date: Column) -> Column:
+    """``YYYY-MM-DD HH:MM`` of a local time written ``M/D/YYYY H:MM``; NULL for other text and impossible dates.
 
     The parts are checked without a time zone, so hours skipped by a clock change stay as written.
     """
     pattern = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
     month, day, year, hour, minute = (F.regexp_extract(date, pattern, i) for i in range(1, 6))
     exists = F.try_make_timestamp_ntz(*[p.try_cast("int") for p in (year, month, day, hour, minute)], F.lit(0)).isNotNull()
-    text = F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0"), F.lit(" "), F.lpad(hour, 2, "0"))
+    text = F.format_string("%s-%s-%s %s:%s", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"), F.lpad(hour, 2, "0"), minute)
     return F.when(exists, text)
 
 
+def trip_hour(date: Column) -> Column:
+    """``YYYY-MM-DD HH`` of a local time, by the rules of :func:`trip_minute`."""
+    return F.substring(trip_minute(date), 1, 13)
+
+
 def hourly_balance(keyed: DataFrame) -> DataFrame:
     """(station, hour, departures, arrivals, balance) from the keyed trip table.
 
@@ -186,6 +191,33 @@ def hourly_balance(keyed: DataFrame) -> DataFrame:
     return hours.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
 
 
+def bike_positions(keyed: DataFrame) -> DataFrame:
+    """(bike_no, station, since, trip_id): where each bike's last trip ended, from the keyed trip table.
+
+    The latest end counts, of equal times the trip with the greatest id; trips
+    without a valid end are left out.
+    """
+    ended = keyed.select("bike_no", "id", "end_station", trip_minute(F.col("end_date")).alias("since")).filter("since is not null")
+    last = F.max(F.struct("since", "id", "end_station")).alias("_t")
+    return ended.groupBy("bike_no").agg(last).select(
+        "bike_no", F.col("_t.end_station").alias("station"), F.col("_t.since").alias("since"), F.col("_t.id").alias("trip_id")
+    )
+
+
+def relocations(keyed: DataFrame) -> DataFrame:
+    """(from_station, to_station, moves, bikes): bikes whose next trip started elsewhere than the last one ended.
+
+    Trips are in order of their start, equal times by id; those without a valid
+    start are left out.
+    """
+    started = keyed.withColumn("_at", trip_minute(F.col("start_date"))).filter("_at is not null")
+    trips = Window.partitionBy("bike_no").orderBy("_at", "id")
+    moved = started.select("bike_no", F.lag("end_station").over(trips).alias("from_station"), F.col("start_station").alias("to_station"))
+    return moved.filter("from_station <> to_station").groupBy("from_station", "to_station").agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("bike_no").alias("bikes")
+    )
+
+
 # Reference SQL (DuckDB dialect) over a table named bike_trips.
 KEYED_TRIPS_SQL = """
 SELECT DISTINCT ON (id) id, duration, start_date, start_station, start_terminal, end_date,
@@ -260,3 +292,20 @@ hours AS (
   FROM moves WHERE hour IS NOT NULL GROUP BY station, hour)
 SELECT *, (SUM(arrivals - departures) OVER (PARTITION BY station ORDER BY hour))::BIGINT AS balance FROM hours
 """
+
+_MINUTE = """CASE WHEN regexp_full_match({0}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+  THEN strftime(try_strptime({0}, '%m/%d/%Y %H:%M'), '%Y-%m-%d %H:%M') END"""
+
+BIKE_POSITIONS_SQL = f"""
+WITH t AS (SELECT *, {_MINUTE.format("end_date")} AS since FROM ({KEYED_TRIPS_SQL}))
+SELECT DISTINCT ON (bike_no) bike_no, end_station AS station, since, id AS trip_id FROM t
+WHERE since IS NOT NULL ORDER BY bike_no, since DESC, id DESC
+"""
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH t AS (SELECT *, {_MINUTE.format("start_date")} AS started FROM ({KEYED_TRIPS_SQL})),
+m AS (SELECT bike_no, lag(end_station) OVER (PARTITION BY bike_no ORDER BY started, id) AS from_station,
+             start_station AS to_station FROM t WHERE started IS NOT NULL)
+SELECT from_station, to_station, COUNT(*) AS moves, COUNT(DISTINCT bike_no) AS bikes
+FROM m WHERE from_station <> to_station GROUP BY from_station, to_station
+"""

@@ -55,6 +55,13 @@ def trip_table_upsert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_trip_upsert(spark, stream, table, ckpt)
 
 
+def bike_positions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every bike stands now, maintained from a stream of trips and corrected trips."""
+    table, ckpt = _paths(spark, "bike-positions-stream")
+    stream = jobs.trips_stream(spark, _table_files(base_dir, "bike_trips"))
+    return jobs.run_bike_positions(spark, stream, table, ckpt)
+
+
 def category_acceptance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly acceptance rate per top-level item category, maintained from a recommendation-log stream."""
     table, ckpt = _paths(spark, "category-acceptance-stream")

@@ -72,3 +72,8 @@ def zip_station_counts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_hourly_balance(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Bikes leaving and reaching each station hour by hour, from the trip table stored at ``dest``."""
     return ops.hourly_balance(trip_table_load(spark, base_dir, dest))
+
+
+def bike_relocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many bikes staff moved between each two stations."""
+    return ops.relocations(ops.keyed_trips(_trips(spark, base_dir)))

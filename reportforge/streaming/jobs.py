@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from reportforge.functions.text import tokens
 from reportforge.operators import text as text_ops
-from reportforge.operators.trips import HEADER_ID
+from reportforge.operators.trips import HEADER_ID, bike_positions, keyed_trips
 from reportforge.sources.tables import (
     CORPUS_LINE_SCHEMA,
     REVIEW_SCHEMA,
     SCHEMAS,
-    TRIP_COLUMNS,
     TRIP_SCHEMA,
 )
+from reportforge.streaming.merged_table import MERGE_EVERY, MergedTable, run_into
 from reportforge.streaming.sink import read_current, run_available, use_rocksdb_state
 
 
@@ -98,24 +98,27 @@ def run_station_counts(spark: SparkSession, trips: DataFrame, table: str, checkp
     return read_current(spark, table, ["start_station"]).select("start_station", "n")
 
 
-def trip_upsert_frame(trips: DataFrame) -> DataFrame:
-    """The keyed trip table as a running per-id maximum of the eleven fields.
+def trip_table(spark: SparkSession, path: str, merge_every: int = MERGE_EVERY) -> MergedTable:
+    """The keyed trip table at ``path``, to be fed from a stream of trip rows.
 
-    The greatest row per id is order-independent, so the table does not
-    depend on arrival order and re-delivered rows change nothing.
+    The greatest row of an id wins whatever the order, so rows that are delivered
+    again change nothing.
     """
-    body = trips.filter(F.col("id") != HEADER_ID)
-    cols = list(TRIP_COLUMNS)
-    best = body.groupBy("id").agg(F.max(F.struct(*cols)).alias("_t"))
-    return best.select("id", *[F.col(f"_t.{c}").alias(c) for c in cols if c != "id"])
+    return MergedTable(spark, path, TRIP_SCHEMA, keyed_trips, merge_every)
 
 
 def run_trip_upsert(spark: SparkSession, trips: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Drive the trip upsert stream; return the current keyed trip table."""
-    use_rocksdb_state(spark)
-    run_available(trip_upsert_frame(trips), table, checkpoint)
-    current = read_current(spark, table, ["id"])
-    return current.select(*TRIP_COLUMNS)
+    return run_into(trip_table(spark, table), trips, checkpoint)
+
+
+def run_bike_positions(spark: SparkSession, trips: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Drive the trip upsert stream; return where every bike stands.
+
+    Positions are taken from the stored trips, so a corrected trip that turns out to
+    be another bike's puts the first bike back where its last remaining trip ended.
+    """
+    return bike_positions(run_trip_upsert(spark, trips, table, checkpoint))
 
 
 # ---- recommendations ---------------------------------------------------------------

@@ -26,8 +26,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Select the RocksDB state store unless the session already chose a provider."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 

@@ -42,6 +42,8 @@ CASES = [
     (business_reports.review_star_histogram, review_ops.REVIEW_STAR_HISTOGRAM_SQL),
     (business_reports.category_ratings, review_ops.CATEGORY_RATINGS_SQL),
     (trip_reports.station_hourly_balance, trip_ops.STATION_HOURLY_BALANCE_SQL),
+    (trip_reports.bike_relocations, trip_ops.BIKE_RELOCATIONS_SQL),
+    (stream_jobs.bike_positions_stream, trip_ops.BIKE_POSITIONS_SQL),
     (trip_reports.trip_table_load, trip_ops.TRIP_TABLE_LOAD_SQL),
     (trip_reports.top_start_stations, trip_ops.TOP_START_STATIONS_SQL),
     (trip_reports.top_end_stations, trip_ops.TOP_END_STATIONS_SQL),

@@ -16,7 +16,7 @@ from reportforge.operators import reviews as review_ops
 from reportforge.operators import text as text_ops
 from reportforge.operators import trips as trip_ops
 from reportforge.session import read_table
-from reportforge.sources.tables import TRIP_COLUMNS
+from reportforge.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA
 from reportforge.streaming import jobs
 from reportforge.streaming.sink import batch_writer, read_current, snapshot
 from tests.conftest import data_dir, normalise
@@ -139,3 +139,49 @@ def test_streams_read_single_files_and_folders(spark, tmp_path, parts):
     assert stats == normalise([tuple(r) for r in business_reports.business_rating_stats(spark, source).collect()])
     trips = stream_jobs.trip_table_upsert_stream(spark, base)
     assert normalise(map(tuple, trips.collect())) == normalise(map(tuple, trip_reports.trip_table_load(spark, source).collect()))
+
+
+def trip(i, **over):
+    """A made-up trip row."""
+    given = {c: "" for c in TRIP_COLUMNS} | {"id": str(i), "end_date": f"1/2/2014 {i % 24}:05", "end_station": f"s{i}", "bike_no": "b"}
+    return tuple((given | over)[c] for c in TRIP_COLUMNS)
+
+
+def test_merged_trips_are_stored_once_and_survive_failures(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "trips")
+    table = jobs.trip_table(spark, path, merge_every=3)
+    given = []
+    for number in range(11):
+        rows_now = [trip(i, duration=str(number)) for i in range(number, number + 4)]
+        given += rows_now
+        batch = spark.createDataFrame(rows_now, TRIP_SCHEMA)
+        if number == 5:
+            # The merge after this batch fails; the batch is then delivered again, to a restarted job.
+            with monkeypatch.context() as failing:
+                failing.setattr(table, "read", lambda: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    table.write(batch, number)
+            assert rows(jobs.trip_table(spark, path).read()) == rows(trip_ops.keyed_trips(spark.createDataFrame(given, TRIP_SCHEMA)))
+        table.write(batch, number)
+        assert rows(table.read()) == rows(trip_ops.keyed_trips(spark.createDataFrame(given, TRIP_SCHEMA)))
+    folders = sorted(f.name for f in (tmp_path / "trips").iterdir())
+    assert folders == ["batch-10", "batch-6", "batch-7", "batch-8", "batch-9", "merged-5", "merged-8"]
+    merged = spark.read.parquet(f"{path}/merged-8")
+    assert merged.count() == merged.select("id").distinct().count() == 12
+    # A restarted job doesn't remove what an earlier one stored.
+    again = jobs.trip_table(spark, path, merge_every=1)
+    again.write(spark.createDataFrame([trip(99)], TRIP_SCHEMA), 11)
+    assert again.read().count() == 15 and (tmp_path / "trips" / "merged-5").exists()
+
+
+def test_bike_falls_back_when_its_last_trip_was_anothers(spark, tmp_path):
+    table = jobs.trip_table(spark, str(tmp_path / "trips"))
+
+    def positions():
+        return {r["bike_no"]: (r["station"], r["since"], r["trip_id"]) for r in trip_ops.bike_positions(table.read()).collect()}
+
+    assert positions() == {}
+    table.write(spark.createDataFrame([trip(3), trip(7), trip(8, end_date="2/30/2014 1:00"), trip(10, end_date="1/2/2014 7:05")], TRIP_SCHEMA), 0)
+    assert positions() == {"b": ("s7", "2014-01-02 07:05", "7")}
+    table.write(spark.createDataFrame([trip(7, duration="9", bike_no="c"), trip(1)], TRIP_SCHEMA), 1)
+    assert positions() == {"b": ("s10", "2014-01-02 07:05", "10"), "c": ("s7", "2014-01-02 07:05", "7")}

@@ -33,3 +33,16 @@ def test_keyed_fields_match_keyed_trips(spark):
         for fields in itertools.combinations(cols, n):
             got = {r["id"]: tuple(r[f] for f in fields) for r in ops.keyed_fields(df, *fields).collect()}
             assert got == {k: tuple(v[f] for f in fields) for k, v in full.items()}, fields
+
+
+def test_relocations_compare_each_trip_with_the_one_before(spark):
+    def ride(i, bike, at, start, end):
+        return row(i, bike_no=bike, start_date=at, start_station=start, end_station=end)
+
+    rows = [
+        ride(1, "x", "1/9/2014 8:00", "A", "B"), ride(2, "x", "1/10/2014 7:00", "B", "C"), ride(3, "x", "1/10/2014 18:00", "A", "C"),
+        ride(30, "y", "1/9/2014 8:00", "A", "B"), ride(4, "y", "1/9/2014 8:00", "C", "A"),  # equal times: id 30 is before 4
+        ride(5, "z", "1/9/2014 8:00", "A", "B"), ride(6, "z", "13/9/2014 9:00", "C", "D"), ride(7, "z", "1/9/2014 10:00", "B", "A"),
+    ]
+    table = ops.keyed_trips(spark.createDataFrame(rows + rows, SCHEMA))
+    assert sorted(tuple(r) for r in ops.relocations(table).collect()) == [("B", "C", 1, 1), ("C", "A", 1, 1)]
