@@ -7,9 +7,11 @@ if it exists; see :func:`reportforge.sources.sinks.report`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportforge.operators import text as ops
 from reportforge.session import read_table
+from reportforge.sources.manifest import ingest_manifest
 from reportforge.sources.sinks import report
 from reportforge.sources.text import ingest_compressed, read_word_lists
 
@@ -68,3 +70,12 @@ def corpus_file_report(
     pos = ops.pos_lexicon(read_word_lists(spark, pos_lexicon_file, "ISO-8859-1"))
     rows = ops.file_profile(ingest_compressed(spark, corpus), ops.polarity_lexicon(word_lists), pos)
     return report(rows, "corpus-file-report", dest)
+
+
+def corpus_deliveries(manifest: DataFrame, dest: str) -> DataFrame:
+    """(archive, delivered, stored_name, n_bytes, md5): download and unpack a manifest's archives into the table at ``dest``.
+
+    Run again over the same table, it fetches only what failed before.
+    """
+    found = ingest_manifest(manifest, dest, unpack=True)
+    return found.select(F.col("file_name").alias("archive"), F.col("error").isNull().alias("delivered"), "stored_name", "n_bytes", "md5")

@@ -6,6 +6,8 @@ import bz2
 import gzip
 import zipfile
 
+import pytest
+
 from reportforge.sources import archives, delimited, manifest, sinks, text
 
 
@@ -122,7 +124,8 @@ def test_zip_first_entry_only_and_damaged_archive(spark, tmp_path):
     good = (folder / "a.txt.zip").read_bytes()
     (folder / "damaged.zip").write_bytes(good[: len(good) // 2])
 
-    got = rows(archives.ingest_zip(spark, str(folder)))
+    entries = archives.stored_zip_entries(spark, str(folder))
+    got = rows(archives.entry_lines(entries))
     assert got == sorted(
         [
             ("a.txt.zip", "a.txt", "x1"),
@@ -133,7 +136,7 @@ def test_zip_first_entry_only_and_damaged_archive(spark, tmp_path):
         ],
         key=repr,
     )
-    bad = archives.damaged_archives(spark, str(folder)).collect()
+    bad = archives.damaged_archives(entries).collect()
     assert [r["archive"] for r in bad] == ["damaged.zip"]
     assert not (tmp_path / "escape.txt").exists()
 
@@ -145,10 +148,8 @@ def test_manifest_fetches_and_records_errors(spark, tmp_path):
     write_lines(folder / "two.txt", ["d"])
     urls = [f"file://{folder}/one.txt", f"file://{folder}/two.txt", f"file://{folder}/missing.txt"]
     listing = write_lines(tmp_path / "urls.txt", urls + [""])
-    downloads = manifest.ingest_manifest(manifest.read_url_list(spark, listing))
-    dest = str(tmp_path / "out")
-    manifest.store_downloads(downloads, dest)
-    summary = {r["file_name"]: r for r in manifest.download_summary(spark.read.parquet(dest)).collect()}
+    found = manifest.ingest_manifest(manifest.read_url_list(spark, listing), str(tmp_path / "out"))
+    summary = {r["file_name"]: r for r in found.collect()}
     assert summary["one.txt"]["n_lines"] == 3 and summary["one.txt"]["error"] is None
     assert summary["two.txt"]["n_bytes"] == 2
     assert summary["missing.txt"]["n_bytes"] is None
@@ -181,5 +182,69 @@ def test_every_kind_of_damage_is_recorded(spark, tmp_path):
     raw = bytearray((tmp_path / "corrupt.zip").read_bytes())
     raw[35:40] = b"\xff" * 5
     (tmp_path / "corrupt.zip").write_bytes(raw)
-    assert archives.ingest_zip(spark, str(tmp_path)).count() == 100
-    assert {r.archive for r in archives.damaged_archives(spark, str(tmp_path)).collect()} == {"encrypted.zip", "corrupt.zip", "method.zip"}
+    entries = archives.stored_zip_entries(spark, str(tmp_path))
+    assert archives.entry_lines(entries).count() == 100
+    assert {r.archive for r in archives.damaged_archives(entries).collect()} == {"encrypted.zip", "corrupt.zip", "method.zip"}
+
+
+def test_archives_are_read_in_pieces(tmp_path):
+    import pandas as pd
+
+    texts = ["é😀" * 40, "", "a\rb", "last"]
+    with zipfile.ZipFile(tmp_path / "a b.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.txt", "\r\n".join(texts))
+    read = archives.first_entry_reader(lines_per_batch=2, piece_bytes=3)
+    batches = list(read(iter([pd.DataFrame({"path": [f"file:{tmp_path}/a b.zip"]})])))
+    assert [len(b) for b in batches] == [2, 2, 1]
+    assert [line for b in batches for line in b["line"]] == [texts[0], "", "a", "b", "last"]
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+@pytest.mark.parametrize("streamed", [False, True])
+def test_downloads_are_unpacked_in_pieces(tmp_path, method, streamed):
+    import io
+
+    import pandas as pd
+
+    body = b"one\r\ntwo\rthree\n" * 100 + b"end"
+    packed = io.BytesIO()
+
+    class Unsearchable(io.RawIOBase):
+        # Makes the writer put the checksum behind the data.
+        def writable(self):
+            return True
+
+        def write(self, data):
+            return packed.write(data)
+
+    with zipfile.ZipFile(Unsearchable() if streamed else packed, "w", method) as z:
+        z.writestr("../name.txt", body)
+        z.writestr("other", "unused")
+    good = packed.getvalue()
+    damaged = good.replace(b"two", b"tow", 1) if method == zipfile.ZIP_STORED else good[:60]
+    for name, data in (("a.zip", good), ("bad.zip", damaged), ("b.txt.bz2", bz2.compress(body[:50]) + bz2.compress(body[50:]))):
+        (tmp_path / name).write_bytes(data)
+    fetch = manifest.url_fetcher(3, unpack=True, piece_bytes=7)
+    got = {}
+    for name in ("a.zip", "bad.zip", "b.txt.bz2"):
+        found = pd.concat(fetch(iter([pd.DataFrame({"url": [f"file://{tmp_path}/{name}"]})])), ignore_index=True)
+        got[name] = (b"".join(found["content"].dropna()), found.iloc[-1])
+    if method == zipfile.ZIP_STORED and streamed:
+        assert "unknown method" in got["a.zip"][1]["error"]
+    else:
+        assert got["a.zip"][0] == body and got["a.zip"][1]["stored_name"] == "../name.txt"
+    assert got["b.txt.bz2"][0] == body and got["b.txt.bz2"][1]["n_lines"] == 301
+    assert got["bad.zip"][1]["error"] and not got["bad.zip"][1]["stored_name"]
+
+
+def test_second_run_fetches_only_what_failed(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("first")
+    urls = spark.createDataFrame([(f"file://{tmp_path}/{name}.txt",) for name in ("a", "a", "b")] + [(None,)], "url string")
+    dest = str(tmp_path / "table")
+    first = {r["file_name"]: r for r in manifest.ingest_manifest(urls, dest).collect()}
+    assert first["a.txt"]["error"] is None and first["b.txt"]["error"]
+    (tmp_path / "a.txt").write_text("changed")
+    (tmp_path / "b.txt").write_text("second")
+    again = {r["file_name"]: r for r in manifest.ingest_manifest(urls, dest).collect()}
+    assert {name: (r["error"], r["attempt"]) for name, r in again.items()} == {"a.txt": (None, 0), "b.txt": (None, 1)}
+    assert {r["stored_name"]: bytes(r["content"]) for r in manifest.stored_pieces(spark, dest).collect()} == {"a.txt": b"first", "b.txt": b"second"}
