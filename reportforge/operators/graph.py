@@ -10,11 +10,10 @@ Plan notes for large graphs:
 
 * Degrees are plain grouped counts with map-side partial aggregation, so a hub
   target costs one partial row per task.
-* PageRank keeps the weighted edge list hash-partitioned by ``(src, salt)``
-  and the vertex state by ``id``; each round shuffles only the senders' state
-  rows and the messages, which are combined per target before the exchange.
-  A source with a large share of the edges is salted over several groups, so
-  its edge list never sits in one task.
+* PageRank keeps the weighted edges bucketed by source and the vertex state
+  bucketed by id, so each round shuffles only the messages, which are combined
+  per target before the exchange.  The edges of a source with a large share of
+  them are spread over all tasks, and its value is broadcast to them.
 * Components use the large-star / small-star rounds of Kiveris et al.
   ("Connected Components in MapReduce and Beyond", 2014): the number of
   rounds grows with log(n), not with the diameter, so long chains converge.
@@ -28,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reportforge.session import bucketed_table, drop_table_entry, durable, scratch_path
+from reportforge.session import BucketedTable, bucketed_table, drop_table_entry, durable, scratch_path
 
 # PageRank defaults: convergence tolerance on a vertex's change and reset probability.
 PAGERANK_TOL = 1e-4
@@ -40,6 +39,8 @@ ROUNDS_PER_JOB = 4
 # Salt groups per shuffle partition that a hub's edges may fill: a source
 # holding more than 1 / (this * partitions) of the distinct edges is split.
 HUB_GROUPS_PER_PARTITION = 4
+# Fewer edges than this fit in any task, so their source is no hub.
+HUB_LEAST_EDGES = 10_000
 
 
 class IterationLimitReached(RuntimeError):
@@ -88,49 +89,58 @@ def pagerank(
     added to its rank, every other delta becomes 0.  When nothing is sent, the
     ranks are scaled to sum to the number of vertices.  Raises
     ``IterationLimitReached`` after ``max_iter`` rounds.  ``hub_edges`` caps
-    the distinct edges of one source handled as one group (see
+    the distinct edges of one source that lie in one bucket (see
     ``_weighted_edges``); it changes the work layout, never the ranks.
 
     Rounds are chained ``ROUNDS_PER_JOB`` at a time into one job, whose
-    result is persisted and written to the reliable checkpoint folder; that
+    result is written as a table in the reliable checkpoint folder; that
     truncates the plan and bounds what a lost executor costs to one batch of
-    rounds.  Per-round observations keep the exact round count.  The weighted
-    edge list is written once as a bucketed table, so a round moves only the
-    vertex state and the combined messages.
+    rounds.  Per-round observations keep the exact round count.
     """
     n_part = _partitions(edges)
-    weighted, hubs, table = _weighted_edges(edges, n_part, hub_edges)
+    weighted, hubs, from_hubs = _weighted_edges(edges, n_part, hub_edges)
+    tables = [weighted.name]
     try:
-        return _pagerank_rounds(edges, weighted, hubs, n_part, tol, reset, max_iter)
+        return _pagerank_rounds(edges, weighted.rows, hubs, from_hubs, n_part, tol, reset, max_iter, tables)
     finally:
-        drop_table_entry(edges.sparkSession, table)
+        for table in tables:
+            drop_table_entry(edges.sparkSession, table)
 
 
 def _pagerank_rounds(
-    edges: DataFrame, weighted: DataFrame, hubs: DataFrame, n_part: int, tol: float, reset: float, max_iter: int
+    edges: DataFrame,
+    weighted: DataFrame,
+    hubs: DataFrame,
+    from_hubs: DataFrame | None,
+    n_part: int,
+    tol: float,
+    reset: float,
+    max_iter: int,
+    tables: list[str],
 ) -> DataFrame:
-    damping = 1.0 - reset
-    obs = _round_observation()
-    state = durable(
-        _observed(
-            graph_vertices(edges).select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")),
-            obs,
-            tol,
-        )
-    )
+    def stored(state: DataFrame) -> BucketedTable:
+        # Both the vertices and every round's sums are grouped by id, so they are dealt by it already.
+        table = bucketed_table(state, ["id"], n_part, "pagerank-state", dealt=True)
+        tables.append(table.name)
+        return table
+
+    obs = Observation()
+    first = graph_vertices(edges).select("id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+    state = stored(_observed(first, obs, tol))
     stats = obs.get
     rounds = 0
     while stats["sending"] > 0:
         # Chain a few rounds into one plan and one job; the plan reads each
         # state once, so it grows linearly.  Rounds after convergence change
-        # nothing, so a batch may safely run past it.
+        # nothing, so a batch may safely run past it.  Hubs need a second look
+        # at the state, which is cheap only while it is a stored table.
         batch = []
-        current = state
-        for _ in range(ROUNDS_PER_JOB):
-            o = _round_observation()
-            current = _observed(_pagerank_round(current, weighted, hubs, tol, damping), o, tol)
+        current = state.rows
+        for _ in range(ROUNDS_PER_JOB if from_hubs is None else 1):
+            o = Observation()
+            current = _observed(_pagerank_round(current, weighted, hubs, from_hubs, tol, 1.0 - reset), o, tol)
             batch.append(o)
-        state = durable(current)
+        state = stored(current)
         for o in batch:
             if stats["sending"] == 0:
                 break
@@ -138,75 +148,59 @@ def _pagerank_rounds(
                 raise IterationLimitReached(f"PageRank did not converge in {max_iter} rounds")
             rounds += 1
             stats = o.get
+    # Read from the files, since the table's entry is dropped.
+    ranks = edges.sparkSession.read.schema("id bigint, rank double").parquet(state.path)
     # From the stored state: observed sums may count a task twice when Spark repeats it.
-    final = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
+    final = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("total")).first()
     if not final["n"]:
-        return state.select("id", "rank")
+        return ranks
     scale = final["n"] / final["total"]
-    return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
-
+    return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
-def _pagerank_round(state: DataFrame, weighted: DataFrame, hubs: DataFrame, tol: float, damping: float) -> DataFrame:
-    """One delta-PageRank round; ``state`` is read once.
 
-    Every vertex row meets its out-edges only when it is sending (its delta
-    exceeds ``tol``); a hub's row is copied once per salt of its edges, and
-    ``hubs`` has at most HUB_GROUPS_PER_PARTITION * partitions rows by
-    construction.  Each joined row emits the vertex's own rank and one
-    message; one grouped aggregate per vertex then takes the rank (all copies
-    are equal) and sums the messages, combining both map-side.
+def _pagerank_round(
+    state: DataFrame, weighted: DataFrame, hubs: DataFrame, from_hubs: DataFrame | None, tol: float, damping: float
+) -> DataFrame:
+    """One delta-PageRank round with one shuffle.
+
+    State and edges lie in the same buckets, so a vertex meets its out-edges in
+    place, and only if it is sending (its delta exceeds ``tol``).  Each joined row
+    emits the vertex's own rank and one message; one grouped aggregate per vertex
+    then takes the rank (all copies are equal) and sums the messages, combining both
+    map-side.  A hub's delta goes to its edges instead: ``hubs`` has at most
+    HUB_GROUPS_PER_PARTITION * partitions rows, so their deltas can be broadcast.
     """
-    salted = (
-        state.withColumnRenamed("id", "src")
-        .join(F.broadcast(hubs), "src", "left")
-        .select(
-            "src",
-            "rank",
-            "delta",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("salt"),
-        )
-    )
-    e = weighted.select(
-        F.col("src").alias("e_src"), F.col("salt").alias("e_salt"), "dst", "w"
-    )
-    on = (
-        (F.col("src") == F.col("e_src"))
-        & (F.col("salt") == F.col("e_salt"))
-        & (F.col("delta") > F.lit(tol))
-    )
-    joined = salted.join(e, on, "left")
-    own = F.struct(F.col("src").alias("id"), F.col("rank").alias("rank"), F.lit(None).cast("double").alias("msg"))
-    sent = F.struct(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"), (F.col("w") * F.col("delta")).alias("msg"))
-    parts = joined.select(
-        F.explode(F.when(F.col("dst").isNull(), F.array(own)).otherwise(F.array(own, sent))).alias("p")
-    ).select("p.*")
+    joined = state.join(weighted, (F.col("id") == F.col("src")) & (F.col("delta") > F.lit(tol)), "left")
+    message = (F.col("w") * F.col("delta")).alias("msg")
+    own = F.struct("id", "rank", F.lit(None).cast("double").alias("msg"))
+    sent = F.struct(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"), message)
+    parts = joined.select(F.inline(F.when(F.col("dst").isNull(), F.array(own)).otherwise(F.array(own, sent))))
+    if from_hubs is not None:
+        deltas = state.join(F.broadcast(hubs), "id", "left_semi").filter(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
+        from_each = from_hubs.join(F.broadcast(deltas), "src")
+        parts = parts.unionByName(from_each.select(F.col("dst").alias("id"), F.lit(None).cast("double").alias("rank"), message))
     totals = parts.groupBy("id").agg(F.max("rank").alias("rank"), F.sum("msg").alias("recv"))
     new_delta = F.lit(damping) * F.coalesce(F.col("recv"), F.lit(0.0))
     return totals.select("id", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
 
 
-def _round_observation() -> Observation:
-    return Observation()
-
-
 def _observed(state: DataFrame, obs: Observation, tol: float) -> DataFrame:
     """``state`` reporting the number of vertices still sending to ``obs``."""
     return state.observe(obs, F.count_if(F.col("delta") > tol).alias("sending"))
 
 
-def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tuple[DataFrame, DataFrame, str]:
-    """The distinct edges with their weights, salted and partitioned for the rounds.
+def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tuple[BucketedTable, DataFrame, DataFrame | None]:
+    """The distinct edges ``(src, dst, w)`` with ``w`` = multiplicity / out-degree, laid out for the rounds.
 
-    Returns ``(weighted, hubs, table)``.  ``weighted`` holds
-    ``(src, dst, w, salt)`` with ``w`` = multiplicity / out-degree, written
-    once as the catalog table ``table`` bucketed by ``(src, salt)``, so the
-    rounds never shuffle it.  A source with more than ``hub_edges`` distinct targets
-    (default: the distinct edge count over ``HUB_GROUPS_PER_PARTITION`` times
-    the partition count) is a hub: its edges are spread over ``salts`` groups
-    of about ``hub_edges`` edges each, so no task holds a hub's whole edge
-    list.  ``hubs`` is ``(src, salts)``; it has at most
-    ``HUB_GROUPS_PER_PARTITION * n_part`` rows when ``hub_edges`` is the
-    default, since every hub owns more than ``hub_edges`` edges.
+    Returns ``(weighted, hubs, from_hubs)``.  A source with more than ``hub_edges``
+    distinct targets (default: the distinct edge count over
+    ``HUB_GROUPS_PER_PARTITION`` times the partition count, at least
+    ``HUB_LEAST_EDGES``) is a hub.  Its edges are
+    in ``from_hubs``, spread over all tasks by target, so no task holds a hub's whole
+    edge list; without hubs that is None.  All other edges are in ``weighted``, a
+    table bucketed by source that the rounds never shuffle.  ``hubs(id)`` has at most
+    ``HUB_GROUPS_PER_PARTITION * n_part`` rows when ``hub_edges`` is the default,
+    since every hub owns more than ``hub_edges`` edges.
     """
     out_degree = vertex_degrees(edges, "out").withColumnRenamed("id", "src")
     obs = Observation()
@@ -219,17 +213,14 @@ def _weighted_edges(edges: DataFrame, n_part: int, hub_edges: int | None) -> tup
     )
     if hub_edges is None:
         m = int(obs.get["m"] or 0)
-        hub_edges = max(1, -(-m // (HUB_GROUPS_PER_PARTITION * n_part)))
-    hubs = durable(
-        pairs.groupBy("src")
-        .agg(F.count(F.lit(1)).alias("fan"))
-        .filter(F.col("fan") > hub_edges)
-        .select("src", F.ceil(F.col("fan") / F.lit(hub_edges)).cast("int").alias("salts"))
-    )
-    salt = F.pmod(F.xxhash64("dst"), F.coalesce(F.col("salts"), F.lit(1))).cast("int")
-    salted = pairs.join(F.broadcast(hubs), "src", "left").select("src", "dst", "w", salt.alias("salt"))
-    weighted, table = bucketed_table(salted, ["src", "salt"], n_part, "pagerank-edges")
-    return weighted, hubs, table
+        hub_edges = max(HUB_LEAST_EDGES, -(-m // (HUB_GROUPS_PER_PARTITION * n_part)))
+    fan = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("fan"))
+    hubs = durable(fan.filter(F.col("fan") > hub_edges).select(F.col("src").alias("id")))
+    if hubs.isEmpty():
+        return bucketed_table(pairs, ["src"], n_part, "pagerank-edges"), hubs, None
+    by_source = F.broadcast(hubs.withColumnRenamed("id", "src"))
+    weighted = bucketed_table(pairs.join(by_source, "src", "left_anti"), ["src"], n_part, "pagerank-edges")
+    return weighted, hubs, durable(pairs.join(by_source, "src", "left_semi").repartition(n_part, "dst"))
 
 
 def link_distances(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -73,22 +73,30 @@ def durable(df: DataFrame) -> DataFrame:
     return saved
 
 
-def bucketed_table(df: DataFrame, keys: list[str], buckets: int, label: str) -> tuple[DataFrame, str]:
+class BucketedTable(NamedTuple):
+    """A table written by :func:`bucketed_table`: its rows, catalog name and folder."""
+
+    rows: DataFrame
+    name: str
+    path: str
+
+
+def bucketed_table(df: DataFrame, keys: list[str], buckets: int, label: str, dealt: bool = False) -> BucketedTable:
     """Write ``df`` once as a Parquet table bucketed by ``keys`` and read it back.
 
     The files go to a new folder under the shared checkpoint root.  Unlike a
     checkpoint, a bucketed table tells the planner how it is partitioned, so
     a table joined on ``keys`` in every round of an iterative job is never
-    shuffled again; only the other side moves.  Returns the DataFrame and the
-    catalog name to pass to :func:`drop_table_entry` when the job is done.
+    shuffled again.  ``dealt`` says that ``df`` is partitioned by ``keys``
+    already.  Pass the table's name to :func:`drop_table_entry` when the job is done.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     name = f"reportforge_{label.replace('-', '_')}_{uuid.uuid4().hex}"
     # Dealt out by the keys first, each task writes one bucket instead of a file for every bucket.
-    dealt = df.repartition(buckets, *keys)
-    dealt.write.bucketBy(buckets, *keys).format("parquet").option("path", path).saveAsTable(name)
-    return spark.table(name), name
+    rows = df if dealt else df.repartition(buckets, *keys)
+    rows.write.bucketBy(buckets, *keys).format("parquet").option("path", path).saveAsTable(name)
+    return BucketedTable(spark.table(name), name, path)
 
 
 def drop_table_entry(spark: SparkSession, name: str) -> None:

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from reportforge.operators import graph as ops
+from reportforge.session import bucketed_table, drop_table_entry
 from tests.conftest import assert_same_rows
 
 # A small multigraph with a repeated edge, a self-loop and two components.
@@ -100,6 +101,31 @@ def test_pagerank_splits_hub_sources(spark):
             assert got[v] == pytest.approx(want[v], abs=1e-9)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as for sides too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_pagerank_round_has_one_shuffle(spark, no_broadcast):
+    edges = edges_frame(spark, [(i, (i * 7 + k) % 500) for i in range(500) for k in (1, 2)])
+    weighted, hubs, from_hubs = ops._weighted_edges(edges, ops._partitions(edges), None)
+    assert from_hubs is None
+    start = ops.graph_vertices(edges).selectExpr("id", "0.15D AS rank", "0.15D AS delta")
+    state = bucketed_table(start, ["id"], ops._partitions(edges), "state", dealt=True)
+    one = ops._pagerank_round(state.rows, weighted.rows, hubs, None, 1e-4, 0.85)
+    two = ops._pagerank_round(one, weighted.rows, hubs, None, 1e-4, 0.85)
+    for rounds, df in ((1, one), (2, two)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hash") == rounds, plan
+    for table in (weighted, state):
+        drop_table_entry(spark, table.name)
+
+
 def test_pagerank_round_cap_raises(spark):
     with pytest.raises(ops.IterationLimitReached):
         ops.pagerank(edges_frame(spark, EXAMPLE), max_iter=2).collect()
