@@ -17,14 +17,17 @@ Plan notes for large graphs:
 * Components use the large-star / small-star rounds of Kiveris et al.
   ("Connected Components in MapReduce and Beyond", 2014): the number of
   rounds grows with log(n), not with the diameter, so long chains converge.
-* Triangles orient every undirected edge from the lower to the higher
-  ``(degree, id)`` endpoint; each vertex then has at most sqrt(2m) outgoing
-  edges, so the two-edge paths stay O(m^1.5) and a hub cannot blow them up.
+* Triangles are found among three groups of vertices at a time, so the shuffle
+  holds each edge once per group instead of every two-edge path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reportforge.session import BucketedTable, bucketed_table, drop_table_entry, durable, scratch_path
@@ -42,6 +45,11 @@ HUB_GROUPS_PER_PARTITION = 4
 # Fewer edges than this fit in any task, so their source is no hub.
 HUB_LEAST_EDGES = 10_000
 
+# Edges in a cell of three vertex groups, groups at least, and two-edge paths checked at once.
+CELL_EDGES = 1_000_000
+LEAST_GROUPS = 3
+PATHS_AT_ONCE = 4_000_000
+
 
 class IterationLimitReached(RuntimeError):
     """An iterative graph job hit its round cap before converging."""
@@ -309,31 +317,67 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     )
 
 
-def triangle_counts(edges: DataFrame) -> DataFrame:
-    """Triangles through every vertex, ignoring direction, parallel edges and loops; zeros kept."""
-    und = _canonical_undirected(edges)
-    both = und.select("a", "b").unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degree = both.groupBy(F.col("a").alias("v")).agg(F.count(F.lit(1)).alias("d"))
-    with_deg = (
-        und.join(degree.select(F.col("v").alias("a"), F.col("d").alias("da")), "a")
-        .join(degree.select(F.col("v").alias("b"), F.col("d").alias("db")), "b")
-    )
-    a_first = F.struct("da", "a") < F.struct("db", "b")
-    oriented = with_deg.select(
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"),
-        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"),
-        F.when(a_first, F.col("db")).otherwise(F.col("da")).alias("dy"),
-    )
-    o1 = oriented.select("x", F.col("y").alias("y1"), F.col("dy").alias("d1"))
-    o2 = oriented.select("x", F.col("y").alias("y2"), F.col("dy").alias("d2"))
-    wedges = o1.join(o2, "x").filter(F.struct("d1", "y1") < F.struct("d2", "y2"))
-    closing = oriented.select(F.col("x").alias("y1"), F.col("y").alias("y2"))
-    tri = wedges.join(closing, ["y1", "y2"], "left_semi")
-    per_vertex = (
-        tri.select(F.explode(F.array("x", "y1", "y2")).alias("id"))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("triangles"))
-    )
+def _cell_triangles(cell: pa.Table) -> pa.Table:
+    """(id, triangles) of the triangles whose three groups are the cell's.
+
+    Vertices are ranked by degree and every edge leads to the higher one, so few
+    edges leave any vertex; two of them are a triangle if an edge joins their ends.
+    """
+    first, second = cell.column("a").to_numpy(), cell.column("b").to_numpy()
+    ids, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
+    group = np.zeros(len(ids), np.int64)
+    group[ends] = np.concatenate([cell.column("ga").to_numpy(), cell.column("gb").to_numpy()])
+    rank = np.empty(len(ids), np.int64)
+    rank[np.argsort(np.bincount(ends), kind="stable")] = np.arange(len(ids))
+    ends = np.sort(rank[ends].reshape(2, -1), axis=0)
+    keys = np.sort(ends[0] * len(ids) + ends[1])
+    low, high = np.divmod(keys, len(ids))
+    # How many later edges leave the same vertex, for every edge.
+    later = np.searchsorted(low, low, side="right") - np.arange(len(low)) - 1
+    paths = np.cumsum(later)
+    counts = np.zeros(len(ids), np.int64)
+    want = np.sort([cell.column(name)[0].as_py() for name in ("g0", "g1", "g2")])
+    group_of = np.empty(len(ids), np.int64)
+    group_of[rank] = group
+    start = 0
+    while start < len(low):
+        # A bounded number of two-edge paths at a time.
+        end = max(start + 1, int(np.searchsorted(paths, (paths[start - 1] if start else 0) + PATHS_AT_ONCE, side="right")))
+        edge = np.repeat(np.arange(start, end), later[start:end])
+        step = np.arange(len(edge)) - np.repeat(np.cumsum(later[start:end]) - later[start:end], later[start:end])
+        other = edge + step + 1
+        closing = high[edge] * len(ids) + high[other]
+        at = np.minimum(np.searchsorted(keys, closing), len(keys) - 1)
+        found = keys[at] == closing
+        corners = np.stack([low[edge[found]], high[edge[found]], high[other[found]]])
+        # A triangle within fewer groups turns up in several cells and counts in its own.
+        corners = corners[:, (np.sort(group_of[corners], axis=0) == want[:, None]).all(axis=0)]
+        counts += np.bincount(corners.ravel(), minlength=len(ids))
+        start = end
+    counts = counts[rank]
+    return pa.table({"id": ids[counts > 0], "triangles": counts[counts > 0]})
+
+
+def triangle_counts(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFrame:
+    """Triangles through every vertex, ignoring direction, parallel edges and loops; zeros kept.
+
+    Vertices are dealt into groups, and every three groups form a cell with the edges
+    among them.  An edge is copied once per group, however many paths lead through
+    its ends, and a hub's edges are spread over all cells of its group.
+    """
+    obs = Observation()
+    und = durable(_canonical_undirected(edges).observe(obs, F.count(F.lit(1)).alias("m")))
+    # A cell holds about 6 / groups**2 of all edges.
+    groups = max(LEAST_GROUPS, math.ceil(math.sqrt(6 * int(obs.get["m"] or 0) / cell_edges)))
+
+    def group(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(groups))
+
+    dealt = und.select("a", "b", group("a").alias("ga"), group("b").alias("gb"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("gc"))
+    cell = F.array_sort(F.array("ga", "gb", F.col("gc").cast("bigint")))
+    cells = dealt.select("a", "b", "ga", "gb", *[cell[i].alias(f"g{i}") for i in range(3)])
+    found = cells.groupBy("g0", "g1", "g2").applyInArrow(_cell_triangles, "id bigint, triangles bigint")
+    per_vertex = found.groupBy("id").agg(F.sum("triangles").alias("triangles"))
     return graph_vertices(edges).join(per_vertex, "id", "left").select(
         "id", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")
     )

@@ -164,13 +164,19 @@ def test_triangles_example(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0, 7: 0}
 
 
-@pytest.mark.parametrize("seed", [6, 7])
-def test_triangles_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,cell_edges", [(6, 1_000_000), (7, 20)])
+def test_triangles_match_brute_force(spark, monkeypatch, seed, cell_edges):
+    monkeypatch.setattr(ops, "PATHS_AT_ONCE", cell_edges)
     pairs = random_graph(seed, n=15, m=70)
-    got = {r["id"]: r["triangles"] for r in ops.triangle_counts(edges_frame(spark, pairs)).collect()}
+    got = {r["id"]: r["triangles"] for r in ops.triangle_counts(edges_frame(spark, pairs), cell_edges).collect()}
     assert got == brute_triangles(pairs)
 
 
+def test_no_triangles_without_edges(spark):
+    assert ops.triangle_counts(edges_frame(spark, [])).count() == 0
+    assert [tuple(r) for r in ops.triangle_counts(edges_frame(spark, [(1, 1)])).collect()] == [(1, 0)]
+
+
 def test_triangles_around_a_hub(spark):
     # a wheel: hub 0 joined to a 30-cycle; the hub lies on 30 triangles
     rim = [(i, i % 30 + 1) for i in range(1, 31)]
