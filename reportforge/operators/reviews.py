@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportforge.functions.text import space_pieces
-from reportforge.operators.relational import rating_stats, top_k
+from reportforge.operators.relational import filter_text, rating_stats, top_k
 
 
 def business_rating_stats(reviews: DataFrame) -> DataFrame:
@@ -49,14 +49,16 @@ def bottom_rated(reviews: DataFrame, k: int = 10) -> DataFrame:
 def top_rated_with_details(businesses: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-rated businesses with address and categories.
 
-    The mean is computed before the join (one row per business crosses the
-    exchange), and the limit applies after the join, so a listing repeated in
-    the directory can take two of the ``k`` places.
+    The limit applies after the join, so a listing repeated in the directory can
+    take two of the ``k`` places.  The best ``k`` listed ids hold all of these places
+    and are found by joining ids alone; only their addresses and categories are
+    fetched.
     """
     stats = business_rating_stats(reviews).select("business_id", "avg_stars")
-    joined = stats.join(businesses, "business_id", "inner").select(
-        "business_id", "full_address", "categories", "avg_stars"
-    )
+    listed = stats.join(businesses.select("business_id"), "business_id", "left_semi")
+    best = top_k(listed, k, F.col("avg_stars").desc(), F.col("business_id").asc())
+    # At most k rows, however large the tables are.
+    joined = businesses.join(F.broadcast(best), "business_id").select("business_id", "full_address", "categories", "avg_stars")
     return top_k(
         joined,
         k,
@@ -70,7 +72,7 @@ def top_rated_with_details(businesses: DataFrame, reviews: DataFrame, k: int = 1
 def count_by_address(businesses: DataFrame, text: str = "Palo Alto") -> DataFrame:
     """Listings per exact full address, among addresses containing ``text``."""
     return (
-        businesses.filter(F.col("full_address").contains(text))
+        filter_text(businesses, "full_address", text)
         .groupBy("full_address")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -84,7 +86,7 @@ def businesses_in_state(
     The address is cut at single spaces only, so ``SONY`` or ``NY,`` never match
     and an address holding the state twice is listed twice.
     """
-    matching = businesses.filter(F.col("categories").contains(category))
+    matching = filter_text(businesses, "categories", category)
     hits = matching.select(
         "business_id",
         "full_address",
@@ -116,7 +118,7 @@ def reviews_for_location(
     businesses: DataFrame, reviews: DataFrame, text: str = "Stanford"
 ) -> DataFrame:
     """(user_id, stars) for every pairing of a review with a listing whose address contains ``text``."""
-    located = businesses.filter(F.col("full_address").contains(text)).select("business_id")
+    located = filter_text(businesses, "full_address", text).select("business_id")
     return reviews.join(located, "business_id", "inner").select("user_id", "stars")
 
 
@@ -146,7 +148,7 @@ def review_counts_for_location(
     reviews are aggregated; the per-business counts then join back to every
     matching listing (a listing repeated m times gives m rows).
     """
-    located = businesses.filter(F.col("full_address").contains(text)).select("business_id")
+    located = filter_text(businesses, "full_address", text).select("business_id")
     relevant = reviews.join(located.distinct(), "business_id", "left_semi")
     counts = relevant.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     return located.join(counts, "business_id", "inner").select("business_id", "n_reviews")

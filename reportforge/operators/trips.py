@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportforge.functions.parsing import ascii_long
-from reportforge.operators.relational import column_summary, top_k
+from reportforge.operators.relational import column_summary, distinct_pairs, filter_text, top_k
+from reportforge.session import durable
 from reportforge.sources.tables import TRIP_COLUMNS
 
 # The id value of the export's header row when it is loaded as data.
@@ -96,7 +97,7 @@ def station_mean_duration(trips: DataFrame, text: str | None = None) -> DataFram
     """
     keyed = keyed_fields(trips, "start_station", "duration")
     if text is not None:
-        keyed = keyed.filter(F.col("start_station").contains(text))
+        keyed = filter_text(keyed, "start_station", text)
     durations = clean_numeric(keyed.select("start_station", "duration"))
     return durations.groupBy("start_station").agg(
         F.expr("sum(cast(duration AS DECIMAL(38,0))) div count(duration)").alias("avg_duration")
@@ -123,15 +124,27 @@ def top_stations_by_duration(trips: DataFrame, k: int = 10) -> DataFrame:
     return top_k(means, k, F.col("avg_duration").desc(), F.col("start_station").asc())
 
 
+def agreed_fields(trips: DataFrame, *fields: str) -> DataFrame:
+    """``(id, *fields)`` of the keyed trip table, for fields far to the right.
+
+    Nearly all ids have one row, or equal ones.  Two hashes of the whole row show
+    which ids don't, and only their rows are compared field by field; of the others
+    just the fields asked for are shuffled.
+    """
+    rows = without_header(trips)
+    whole = F.struct(F.xxhash64(*TRIP_COLUMNS), F.xxhash64(F.lit(1), *TRIP_COLUMNS))
+    seen = durable(
+        rows.groupBy("id").agg(F.max(F.struct(*fields)).alias("_t"), (F.min(whole) != F.max(whole)).alias("_differ"))
+    )
+    differing = seen.filter("_differ").select("id")
+    agreed = seen.filter("not _differ").select("id", *[F.col(f"_t.{f}").alias(f) for f in fields])
+    return agreed.unionByName(keyed_trips(rows.join(differing, "id", "left_semi")).select("id", *fields))
+
+
 def zip_with_most_stations(trips: DataFrame, k: int = 1) -> DataFrame:
     """The zip code(s) seen with the most distinct start stations, ``nil`` excluded."""
-    pairs = (
-        keyed_trips(trips)
-        .filter(F.col("zip_code") != MISSING_ZIP)
-        .select("zip_code", "start_station")
-        .distinct()
-    )
-    counts = pairs.groupBy("zip_code").agg(F.count(F.lit(1)).alias("n_stations"))
+    riders = filter_text(agreed_fields(trips, "zip_code", "start_station"), "zip_code", MISSING_ZIP, "not_equals")
+    counts = distinct_pairs(riders, "zip_code", "start_station").groupBy("zip_code").agg(F.count(F.lit(1)).alias("n_stations"))
     return top_k(counts, k, F.col("n_stations").desc(), F.col("zip_code").asc())
 
 

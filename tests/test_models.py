@@ -319,6 +319,14 @@ def test_similar_items_share_a_category(spark):
     assert matching(rows) >= 0.6 and matching(apart) >= 0.5
 
 
+def test_predictions_meet_the_actual_values_of_their_pair(spark):
+    predicted = spark.createDataFrame([(1, 1, 3.0), (1, 2, 4.0), (2, 1, 5.0)], "user_id bigint, item_id bigint, prediction double")
+    actual = spark.createDataFrame([(1, 1, 1.0), (1, 1, 2.0), (2, 2, 9.0), (2, 1, 5.0)], "user_id bigint, item_id bigint, rating double")
+    paired = metrics.align_predictions(predicted, actual)
+    assert sorted(tuple(r) for r in paired.collect()) == [(1, 1, 3.0, 1.0), (1, 1, 3.0, 2.0), (2, 1, 5.0, 5.0)]
+    assert tuple(metrics.rmse(paired, "prediction", "rating").first()) == (3, pytest.approx((5 / 3) ** 0.5))
+
+
 def test_factorisation_takes_64_bit_ids(spark):
     rows = [(3_000_000_000 + u, -5_000_000_000 + i, float((u + i) % 3)) for u in range(12) for i in range(9)]
     ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")

@@ -34,6 +34,9 @@ def test_keyed_fields_match_keyed_trips(spark):
             got = {r["id"]: tuple(r[f] for f in fields) for r in ops.keyed_fields(df, *fields).collect()}
             assert got == {k: tuple(v[f] for f in fields) for k, v in full.items()}, fields
 
+    agreed = {r["id"]: tuple(r)[1:] for r in ops.agreed_fields(df, "zip_code", "start_station").collect()}
+    assert agreed == {k: (v["zip_code"], v["start_station"]) for k, v in full.items()}
+
 
 def test_relocations_compare_each_trip_with_the_one_before(spark):
     def ride(i, bike, at, start, end):
