@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 # Pieces remembered by one Python worker, about 200 bytes each.
@@ -27,12 +28,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-# Packers for up to 63 ids, as most pieces of text have few.
-_PACKERS = [struct.Struct(f"<{n}I").pack for n in range(64)]
-
-
 def _packed(ids: list[int]) -> bytes:
-    return _PACKERS[len(ids)](*ids) if len(ids) < len(_PACKERS) else struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 class _Pieces(dict):
@@ -74,28 +71,29 @@ class TextEncoder:
         self._spelling = {i: spell(chr(i))[0][0] for i in range(256)}
         self._marks = _Pieces(self._whole)
         self._break = self._whole("\n")
-        self._spaced = _Pieces(self._after_space)
-        self._bare = self._spaced if self._drops_spaces else _Pieces(lambda piece: self._new_piece(piece, "", self._bare))
+        self._spaced = _Pieces(partial(self._new_piece, not self._drops_spaces))
+        self._bare = self._spaced if self._drops_spaces else _Pieces(partial(self._new_piece, False))
+        self._space = self._spelling[ord(" ")]
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _after_space(self, piece: str) -> bytes:
-        return self._new_piece(piece, "" if self._drops_spaces else " ", self._spaced)
-
-    def _new_piece(self, piece: str, space: str, known: _Pieces) -> bytes:
+    def _new_piece(self, spaced: bool, piece: str) -> bytes:
         """Ids of a piece not seen before, from smaller known pieces where that is safe."""
         if piece.isalpha() and (piece.isascii() or len(piece.encode("latin-1", "ignore")) == len(piece)):
             # One word of letters is one run of merges, so the model alone can encode it.
-            word = (space + (piece.lower() if self._drops_spaces else piece)).translate(self._spelling)
-            return _packed([token.id for token in self._model.tokenize(word)])
+            word = piece.lower() if self._drops_spaces else piece
+            if not word.isascii():
+                word = word.translate(self._spelling)
+            return array("I", [token.id for token in self._model.tokenize(self._space + word if spaced else word)]).tobytes()
+        known = self._spaced if spaced else self._bare
         letters = piece.rstrip(_MARKS)
         if len(letters) < len(piece) and letters[-1:].lower().isalpha():  # a lower-case letter may end in a mark
             return known[letters] + self._marks[piece[len(letters) :]]
         before, line_break, after = piece.partition("\n")
         if line_break and before and after and not before[-1].isspace() and not after[0].isspace():
             return known[before] + self._break + self._bare[after]
-        return self._whole(space + piece)
+        return self._whole(" " + piece if spaced else piece)
 
     def encode(self, text: str) -> bytes:
         if _UNSAFE_SPACE.search(text):
