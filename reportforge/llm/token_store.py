@@ -66,9 +66,10 @@ class WaveletMatrix:
             in_block = np.bitwise_count(packed.reshape(blocks, -1)).sum(axis=1, dtype="<u4")
             planes.append(packed.tobytes())
             ranks.append((np.cumsum(in_block, dtype="<u4") - in_block).tobytes())
-            low = ids[~ones]
+            # Ids move by position, since random bits make a mask slow.
+            low = np.flatnonzero(~ones)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[ones]])
+            ids = np.concatenate([ids[low], ids[np.flatnonzero(ones)]])
         return cls(n, zeros, b"".join(planes), b"".join(ranks))
 
     def to_bytes(self) -> tuple[bytes, bytes]:
@@ -137,8 +138,8 @@ class WaveletMatrix:
         for level in range(len(self.zeros) - 1, -1, -1):
             ones = np.unpackbits(self._planes[level], count=self.n).astype(bool)
             above = np.empty_like(ids)
-            above[~ones] = ids[: self.zeros[level]]
-            above[ones] = ids[self.zeros[level] :] | ids.dtype.type(1 << (len(self.zeros) - 1 - level))
+            above[np.flatnonzero(~ones)] = ids[: self.zeros[level]]
+            above[np.flatnonzero(ones)] = ids[self.zeros[level] :] | ids.dtype.type(1 << (len(self.zeros) - 1 - level))
             ids = above
         return ids
 
