@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportforge.functions.text import is_palindrome, tokens
+from reportforge.session import durable
 
 # Raw word-list file names and the polarity each one carries.
 POSITIVE_LIST = "positive-words.txt"
@@ -103,6 +104,39 @@ def corpus_tokens(lines: DataFrame) -> DataFrame:
     ).select("file_name", "line_no", (F.col("_pos") + 1).cast("int").alias("position"), "token")
 
 
+def key_phrases(lines: DataFrame, k: int = 50) -> DataFrame:
+    """(first, second, n, score): the ``k`` pairs of neighbouring tokens that most exceed chance, ties by the two words.
+
+    ``score`` is the log-likelihood ratio of the pair's counts against those of its
+    words apart, rounded to 4 decimals.  Pairs are counted once and stored; the counts
+    of their words are sums over these, so no occurrence is shuffled twice.
+    """
+
+    def neighbours(t: Column) -> Column:
+        pairs = F.size(t) - 1
+        return F.when(pairs > 0, F.zip_with(F.slice(t, 1, pairs), F.slice(t, 2, pairs), lambda a, b: F.struct(a.alias("first"), b.alias("second"))))
+
+    found = lines.select(tokens(F.col("line")).alias("t")).select(F.inline(neighbours(F.col("t"))))
+    pairs = durable(found.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+    total = F.lit(float(pairs.agg(F.sum("n")).first()[0] or 1))
+    begins = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("r"))
+    ends = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("c"))
+    n, r, c = F.col("n"), F.col("r"), F.col("c")
+
+    def term(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
+
+    score = 2 * (
+        term(n, r * c / total)
+        + term(r - n, r * (total - c) / total)
+        + term(c - n, (total - r) * c / total)
+        + term(total - r - c + n, (total - r) * (total - c) / total)
+    )
+    scored = pairs.join(begins, "first").join(ends, "second").filter(n > r * c / total)
+    rows = scored.select("first", "second", "n", F.round(score, 4).alias("score"))
+    return rows.orderBy(F.col("score").desc(), "first", "second").limit(k)
+
+
 def token_counts(lines: DataFrame, min_len: int = 0) -> DataFrame:
     """Occurrences per distinct token (optionally only tokens of ``min_len`` code points or more)."""
     toks = lines.select(F.explode(tokens(F.col("line"))).alias("token"))
@@ -219,6 +253,19 @@ SELECT word, CASE substr(codes, 1, 1)
 FROM latest
 """
 
+KEY_PHRASES_SQL = r"""
+WITH l AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM corpus_lines),
+p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS w FROM l WHERE len(t) > 1),
+o AS (SELECT w[1] AS first, w[2] AS second, COUNT(*)::DOUBLE AS n FROM p GROUP BY ALL),
+m AS (SELECT *, SUM(n) OVER (PARTITION BY first) AS r, SUM(n) OVER (PARTITION BY second) AS c, SUM(n) OVER () AS total FROM o),
+s AS (SELECT first, second, n, r * c / total AS expected,
+        [[n, r * c / total], [r - n, r * (total - c) / total], [c - n, (total - r) * c / total],
+         [total - r - c + n, (total - r) * (total - c) / total]] AS cells FROM m)
+SELECT first, second, n::BIGINT AS n,
+       round(2 * list_sum(list_transform(cells, lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END)), 4) AS score
+FROM s WHERE n > expected ORDER BY score DESC, first, second LIMIT 50
+"""
+
 CORPUS_TOKENS_SQL = r"""
 SELECT file_name, line_no, CAST(generate_subscripts(t, 1) AS INTEGER) AS position, unnest(t) AS token
 FROM (SELECT file_name, line_no, regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM corpus_lines) s

@@ -72,6 +72,11 @@ def corpus_file_report(
     return report(rows, "corpus-file-report", dest)
 
 
+def key_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names and set phrases: the fifty pairs of neighbouring words that most exceed chance."""
+    return ops.key_phrases(read_table(spark, base_dir, "corpus_lines"))
+
+
 def corpus_deliveries(manifest: DataFrame, dest: str) -> DataFrame:
     """(archive, delivered, stored_name, n_bytes, md5): download and unpack a manifest's archives into the table at ``dest``.
 

@@ -59,6 +59,7 @@ CASES = [
     (text_reports.sentiment_totals, text_ops.SENTIMENT_TOTALS_SQL),
     (text_reports.pos_distribution, text_ops.POS_DISTRIBUTION_SQL),
     (text_reports.word_length_profile, text_ops.WORD_LENGTH_PROFILE_SQL),
+    (text_reports.key_phrases, text_ops.KEY_PHRASES_SQL),
     (text_reports.untagged_tokens, text_ops.UNTAGGED_TOKENS_SQL),
     (graph_reports.graph_vertices, graph_ops.GRAPH_VERTICES_SQL),
     (graph_reports.out_degrees, graph_ops.OUT_DEGREES_SQL),

@@ -61,3 +61,11 @@ def test_lexicon_in_latin_1(spark, tmp_path):
     (tmp_path / "pos-lexicon.txt").write_bytes("cafés×N\r\nrunning×VN\r\n".encode("latin-1"))
     got = {r[0] for r in ops.pos_lexicon(read_word_lists(spark, str(tmp_path))).collect()}
     assert got == {"cafés", "running"}
+
+
+def test_key_phrases_of_few_lines(spark):
+    schema = "file_name string, line_no bigint, line string"
+    assert ops.key_phrases(spark.createDataFrame([], schema)).count() == 0
+    lines = [("a", 1, "New York is New York"), ("a", 2, "york"), ("a", 3, ""), ("b", 1, "is it New")]
+    got = {(r["first"], r["second"]): r["n"] for r in ops.key_phrases(spark.createDataFrame(lines, schema)).collect()}
+    assert got[("New", "York")] == 2 and ("York", "New") not in got
