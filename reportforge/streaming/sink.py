@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 # RocksDB keeps per-key streaming state on local disk instead of the JVM heap,
-# which large keyed states (one entry per trip id) need.
+# which large keyed states (one entry per business) need.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
