@@ -2,8 +2,8 @@
 
 A page is cut into blocks of text at its block-level tags.  A block is described
 by its number of words, the share of them in links, the same figures of its
-neighbours, and whether it lies in an article or in a part of the page that is
-named as something else.  A decision tree trained on a small labelled table tells
+neighbours, and whether it lies in the page's article, outside it, or in a part
+that is named as something else.  A decision tree trained on a small labelled table tells
 main text from the rest.
 """
 
@@ -20,7 +20,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportforge.llm.page_examples import EXAMPLE_PAGES
+from reportforge.llm.page_examples import WRITTEN_PAGES, composed_pages
 from reportforge.llm.words import text_or_empty
 
 # Elements whose content is never page text.
@@ -45,14 +45,26 @@ _OTHER_NAMES = frozenset(
     "consent notice comment comments reply replies form newsletter subscribe signup share social related breadcrumb "
     "breadcrumbs popup modal widget pagination disclaimer".split()
 )
+# Words after such a name that only say what shape or place the part has, as in "comment-list".
+_SHAPE_NAMES = frozenset(
+    "area articles bar block bottom box button buttons col column container content group holder icons inner item items "
+    "left link links list main media outer panel posts right row section site slot stories text this top unit us wrap "
+    "wrapper".split()
+)
 # Parts that are never a mere frame around the main text, and names of parts that may be longer than it.
 _FIXED_TAGS = frozenset("nav footer aside dialog menu".split())
 _TALK_NAMES = frozenset("comment comments reply replies".split())
 # Words of running text outside all named parts from which on a page has its main text there.
 _RUNNING_WORDS = 20
+# An article counts as the page's main one unless so many times its words run outside it.
+TEASER_SHARE = 3
+_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
+TREE_DEPTH = 7
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
@@ -62,6 +74,8 @@ class Block:
     links: float
     other: bool
     article: bool
+    # 0 in a part named as something else or outside the page's article, 2 inside it, 1 if the page has none.
+    place: int = 1
 
 
 @dataclass
@@ -76,7 +90,15 @@ class Part:
 
 
 def _names(attributes: str) -> set[str]:
-    return {n for m in _NAMED.finditer(attributes) for n in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
+    """What the class, id and role call an element: ``comment`` for ``comment-list``, ``history`` for ``social-history``."""
+    names = set()
+    for found in _NAMED.finditer(attributes):
+        for name in "".join(filter(None, found.groups())).split():
+            words = [w for w in re.split(r"[^a-z]+", _CAPITAL.sub("-", name).lower()) if len(w) > 1]
+            while len(words) > 1 and words[-1] in _SHAPE_NAMES:
+                words.pop()
+            names.update(words[-1:])
+    return names
 
 
 def _is_other(tag: str, names: set[str], in_article: bool) -> bool:
@@ -177,6 +199,12 @@ def page_blocks(page: str) -> list[Block]:
     other = _other_parts(parts, blocks, places)
     for block, (part, _) in zip(blocks, places, strict=True):
         block.other = part >= 0 and other[part]
+    # A short article beside much more running text is a teaser, and the text is elsewhere.
+    running = [(b.article, b.words if b.article else b.words * (1 - b.links)) for b in blocks if not b.other]
+    inside = sum(words for article, words in running if article)
+    has_article = inside > 0 and TEASER_SHARE * inside >= sum(words for article, words in running if not article)
+    for block in blocks:
+        block.place = 0 if block.other or (has_article and not block.article) else 1 + block.article
     return blocks
 
 
@@ -184,7 +212,7 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """Words, link density, the same of both neighbours, and where the block lies."""
     sizes = [(0.0, 0.0), *((float(b.words), b.links) for b in blocks), (0.0, 0.0)]
     return [
-        (*sizes[i + 1], *sizes[i], *sizes[i + 2], float(b.other), float(b.article)) for i, b in enumerate(blocks)
+        (*sizes[i + 1], *sizes[i], *sizes[i + 2], float(b.place)) for i, b in enumerate(blocks)
     ]
 
 
@@ -195,7 +223,7 @@ def train_tree(spark: SparkSession) -> tuple:
     text and 0.0 for other text at the leaves.
     """
     rows = []
-    for page in EXAMPLE_PAGES:
+    for page in (*WRITTEN_PAGES, *composed_pages()):
         blocks = page_blocks(page)
         for block in blocks:
             block.words -= 1  # the label
@@ -203,7 +231,7 @@ def train_tree(spark: SparkSession) -> tuple:
             (float(b.text[0] == "+"), Vectors.dense(f)) for b, f in zip(blocks, block_features(blocks), strict=True)
         ]
     table = spark.createDataFrame(rows, ["label", "features"])
-    model = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=2, seed=1).fit(table.coalesce(1))
+    model = DecisionTreeClassifier(maxDepth=TREE_DEPTH, minInstancesPerNode=3, seed=1).fit(table.coalesce(1))
 
     def read(node) -> tuple | float:
         if node.subtreeDepth() == 0:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from reportforge.llm.page_text import extract_pages
+from reportforge.llm.page_examples import composed_pages
+from reportforge.llm.page_text import block_features, extract_pages, is_main_text, page_blocks, train_tree
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Start</a></li><li><a href="/b">All our recipes</a></li></ul></nav><!-- advert -->
@@ -48,5 +49,37 @@ def test_silent_elements_without_a_closing_tag(spark):
     assert [got[i] for i in range(len(made))] == [TEXT] * len(made)
 
 
+LINE = "The mill stands by the water, and its wheel has been turning for two hundred years without a stop."
+
+
+def test_links_and_telling_words_inside_the_article(spark):
+    article = (
+        f'<h1><a href="/t">A wheel of oak</a></h1><p>{LINE}</p><p><a href="/s">{LINE}</a></p><section class="social-history">'
+        f'<p>Once a tavern.</p></section><section id="related-work"><h2>Related work</h2><p>{LINE}</p></section>'
+    )
+    around = '<div class="relatedPosts"><p>Other mills</p></div>', '<div class="bottom">Copyright Mill House</div><p>Sign in to read more stories</p>'
+    page = f'{around[0]}<article>{article}<div class="comment-list"><p>{LINE}</p></div></article>{around[1]}'
+    (got,) = extract_pages(pages(spark, [(1, page)])).collect()
+    assert got.text == "\n\n".join(["A wheel of oak", LINE, LINE, "Once a tavern.", "Related work", LINE])
+
+
+def used_features(tree):
+    return {tree[0]} | used_features(tree[2]) | used_features(tree[3]) if isinstance(tree, tuple) else set()
+
+
+def test_held_out_pages_without_names(spark):
+    tree = train_tree(spark)
+    # Words and links of the block and of its neighbours come first among the features.
+    assert 0 in used_features(tree) and used_features(tree) & {2, 3, 4, 5}
+    right = total = 0
+    for page in composed_pages(150, seed=77):
+        marks = [b.text[0] == "+" for b in page_blocks(page)]
+        blocks = page_blocks(page.replace("+ ", "").replace("- ", ""))
+        found = [is_main_text(tree, f) for f in block_features(blocks)]
+        right += sum(a == b for a, b in zip(marks, found, strict=True))
+        total += len(marks)
+    assert right >= 0.9 * total
+
+
 def test_empty_table(spark):
     assert extract_pages(pages(spark, [])).count() == 0
