@@ -4,8 +4,8 @@ A logistic regression over sparse word n-grams names the licence family of a
 paragraph, or none.  It is trained on the usual short notices and on other
 paragraphs, among them a bounded sample of the corpus.  Its probabilities are
 calibrated on paragraphs left out of the training, and a prediction counts only
-if the paragraph also resembles a notice of that family; otherwise the family
-is ``unknown``.
+if the paragraph also resembles a notice of that family and holds word pairs
+that no other family has; otherwise the family is ``unknown``.
 
 A line is a paragraph, and so are lines over which a sentence is wrapped, as in
 the comment at the top of a source file.
@@ -14,6 +14,7 @@ the comment at the top of a source file.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,15 +30,20 @@ from reportforge.llm.words import text_or_empty
 
 # Longest word n-gram that is a feature.
 NGRAM_WORDS = 3
-# Corpus paragraphs in the class "none"; a bounded sample of labelled rows.
+# Corpus paragraphs in the class "none", from the documents with the smallest ids; a
+# bounded sample of labelled rows, each of so many characters at most.
 SAMPLE_PARAGRAPHS = 400
+SAMPLE_CHARS = 2000
 # Least share of a notice's word pairs that a paragraph must hold to confirm its family.
 CONFIRM_OVERLAP = 0.6
+# Least share of a notice's word pairs that only its family has.
+CONFIRM_OWN = 0.5
 # By how much wrapped lines must resemble a notice more than the best of them does alone.
 WRAPPED_GAIN = 0.2
 NONE, UNKNOWN = "none", "unknown"
 
 _WORD = re.compile(r"[^\W_]+")
+_DIGITS = re.compile(r"\d+")
 # Comment marks around the text of a line.
 _COMMENT = re.compile(r"\s*(?:(?:[#*;%|!>]+|//+[!/]*|/\*+|--+|<!--+|\(\*+|\"{3}|'{3}|dnl\b|rem\b)\s*)*", re.IGNORECASE)
 _COMMENT_END = re.compile(r"(?:\s|\*+/|--+>|\*+\)|[*#|]|\"{3}|'{3})+\Z")
@@ -48,8 +54,13 @@ FOUND_SCHEMA = (
 )
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words; all numbers are alike, since a family has many versions."""
+    return _WORD.findall(_DIGITS.sub("0", text.lower()))
+
+
 def ngrams(text: str, longest: int = NGRAM_WORDS) -> set[str]:
-    words = _WORD.findall(text.lower())
+    words = words_of(text)
     found = set(words)
     for n in range(2, longest + 1):
         found.update(map(" ".join, zip(*(words[i:] for i in range(n)), strict=False)))
@@ -57,10 +68,39 @@ def ngrams(text: str, longest: int = NGRAM_WORDS) -> set[str]:
 
 
 def word_pairs(text: str) -> set[tuple[str, str]]:
-    words = _WORD.findall(text.lower())
+    words = words_of(text)
     return set(zip(words, words[1:], strict=False))
 
 
+@dataclass(frozen=True)
+class Notice:
+    """Word pairs of a known notice, those that no other family has, and those that name the family."""
+
+    pairs: set[tuple[str, str]]
+    own: set[tuple[str, str]]
+    names: set[tuple[str, str]]
+
+    def overlap(self, found: set[tuple[str, str]]) -> float:
+        return len(self.pairs & found) / len(self.pairs)
+
+    def confirmed_by(self, found: set[tuple[str, str]]) -> bool:
+        """Whether a paragraph with the pairs ``found`` is this notice and not that of a licence with similar words."""
+        if self.overlap(found) < CONFIRM_OVERLAP or len(self.own & found) < CONFIRM_OWN * len(self.own):
+            return False
+        return not self.names or not self.names.isdisjoint(found)
+
+
+def known_notices() -> dict[str, list[Notice]]:
+    """The notices of each family; pairs that two of them share and no other family has are its names."""
+    pairs = {family: [word_pairs(text) for text in texts] for family, texts in NOTICES.items()}
+    known = {}
+    for family, texts in pairs.items():
+        others = set().union(*(p for name, rest in pairs.items() if name != family for p in rest))
+        held = Counter(pair for text in texts for pair in text - others)
+        known[family] = [Notice(text, text - others, {p for p in text if held[p] > 1}) for text in texts]
+    return known
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """Weights by n-gram and family, with the scale that calibrates the scores."""
@@ -109,7 +149,7 @@ def train_classifier(spark: SparkSession, ordinary: list[str]) -> LicenseModel:
         scaled = LicenseModel(trial.families, trial.features, trial.weights, trial.intercepts, scale)
         return -sum(np.log(scaled.probabilities(text)[trial.families.index(label)]) for label, text in held_out)
 
-    scale = min((0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0), key=loss)
+    scale = min(np.geomspace(0.1, 10, 60), key=loss)
     whole = _fit(spark, labelled)
     return LicenseModel(whole.families, whole.features, whole.weights, whole.intercepts, scale)
 
@@ -143,21 +183,31 @@ def wrapped_lines(text: str) -> Iterator[list[Line]]:
         yield run
 
 
+def ordinary_paragraphs(docs: DataFrame, count: int) -> list[str]:
+    """The first ``count`` lines of the documents with the smallest ids, the same in every run."""
+    known = docs.filter(F.col("doc_id").isNotNull() & (F.length("text") > 0)).select("doc_id", "text")
+    # Only ids are read to find these documents, and only their texts are cut into lines.
+    last = known.select("doc_id").orderBy("doc_id").limit(count).agg(F.max("doc_id")).first()[0]
+    lines = known.filter(F.col("doc_id") <= F.lit(last)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    short = lines.filter(F.length("line").between(1, SAMPLE_CHARS))
+    return [row.line for row in short.orderBy("doc_id", "line_no", "line").limit(count).collect()]
+
+
 def scan_licenses(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> DataFrame:
     """Find licence notices in ``docs(doc_id, text)``, one row per notice.
 
     Returns ``doc_id, paragraph`` (the number of its first line, from 0),
     ``start`` and ``length`` in code points, ``family`` (``unknown`` if no notice
-    of the predicted family is similar), ``predicted, probability`` (that the
+    of the predicted family is similar; of equally likely families the first in
+    ``NOTICES``), ``predicted, probability`` (that the
     paragraph is a licence notice at all) and ``overlap`` with the most similar
     notice.  Null and empty texts have no notices, repeated rows are scanned one
     by one, other columns are ignored and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).filter(F.length("line") > 0)
-    model = train_classifier(spark, [row.line for row in lines.limit(sample_paragraphs).collect()])
-    notices = {family: [word_pairs(text) for text in texts] for family, texts in NOTICES.items()}
-    pairs = set().union(*(p for family in notices.values() for p in family))
+    model = train_classifier(spark, ordinary_paragraphs(docs, sample_paragraphs))
+    notices = known_notices()
+    pairs = set().union(*(n.pairs for family in notices.values() for n in family))
 
     def judge(paragraph: str) -> tuple[str, str, float, float] | None:
         """Family, predicted family, probability and overlap of a notice."""
@@ -169,15 +219,16 @@ def scan_licenses(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -
         if chances[0] >= 0.5:
             return None
         predicted = model.families[1 + int(np.argmax(chances[1:]))]
-        overlap = max(len(n & found) / len(n) for n in notices[predicted])
-        return predicted if overlap >= CONFIRM_OVERLAP else UNKNOWN, predicted, float(1 - chances[0]), overlap
+        overlap = max(n.overlap(found) for n in notices[predicted])
+        confirmed = any(n.confirmed_by(found) for n in notices[predicted])
+        return predicted if confirmed else UNKNOWN, predicted, float(1 - chances[0]), overlap
 
     def wrapped_notice(run: list[Line]) -> tuple[int, tuple[str, str, float, float]] | None:
         """Place in ``run`` of the line on which a notice begins, and what it is."""
         joined = word_pairs(" ".join(line.text for line in run))
         alone = [word_pairs(line.text) for line in run]
         best = None
-        for notice in (n for family in notices.values() for n in family):
+        for notice in (n.pairs for family in notices.values() for n in family):
             whole = len(notice & joined) / len(notice)
             if whole < CONFIRM_OVERLAP or whole < WRAPPED_GAIN + max(len(notice & a) / len(notice) for a in alone):
                 continue

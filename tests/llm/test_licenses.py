@@ -15,7 +15,22 @@ HELD_OUT = {
     "This library is licensed under the GNU Lesser General Public License, version 2.1.": "lgpl",
     "Our tool is licensed under the BSD license.": "bsd",
     "The parser is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+    "This server is licensed under the GNU Affero General Public License, version 3.": "agpl",
+    "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice appear in all copies.": "isc",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO': "mit",
+    "The maps are licensed under CC BY-NC-SA 3.0.": "cc-by-nc-sa",
 }
+# Licences that no training notice has, in the words that other licences use as well.
+UNLISTED = [
+    "SPDX-License-Identifier: Zlib",
+    "SPDX-License-Identifier: Artistic-2.0",
+    "Released under the Artistic License 2.0.",
+    'Licensed under the Educational Community License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License.",
+    "This font is licensed under the SIL Open Font License, Version 1.1.",
+]
 ORDINARY = [
     "The general public may visit the house under the guidance of a local historian.",
     "She got her pilot's license in the spring and flew to the coast.",
@@ -75,5 +90,21 @@ def test_wrapped_notices_are_found_whole(spark):
         assert found[i] == (family, start, end - start)
 
 
+def test_unlisted_licenses_are_unknown(spark):
+    got = scan_licenses(documents(spark, list(enumerate(UNLISTED)))).collect()
+    assert {r.doc_id: r.family for r in got} == dict.fromkeys(range(len(UNLISTED)), "unknown")
+
+
+def test_repeated_rows_long_texts_and_any_partitions(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    words = "the mill stands by the water under the old bridge "
+    rows = [(1, notice), (1, notice), (2, words * 20_000 + "\n" + notice), (3, words * 5)]
+    rows += [(10 + i, f"{words}{i}") for i in range(500)]
+    docs = documents(spark, rows)
+    first, again = (sorted(map(tuple, scan_licenses(docs.repartition(n)).collect())) for n in (2, 7))
+    assert first == again
+    assert [(r[0], r[1], r[4]) for r in first] == [(1, 0, "apache"), (1, 0, "apache"), (2, 1, "apache")]
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
