@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 
+from pyspark import SparkFiles
+from pyspark.sql import functions as F
+
 from reportforge.llm import line_dedup
 from reportforge.llm.line_dedup import drop_repeated_lines
+from reportforge.llm.words import stored
 from tests.llm.rows import documents, sentence
 
 
@@ -94,3 +100,16 @@ def test_odd_tables(spark):
     line = "this line is long enough to be compared with others"
     got = drop_repeated_lines(documents(spark, [(None, line), (None, line), (1, line), (2, line), (2, line)])).collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, line), (0, line), (1, line), (2, ""), (2, "")]
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    # The session's scratch folder lies beside the one for its shuffles.
+    local = os.path.dirname(os.path.dirname(SparkFiles.getRootDirectory()))
+
+    def shuffles():
+        return set(glob.glob(f"{local}/blockmgr-*/*/shuffle_*"))
+
+    before = shuffles()
+    assert stored(spark.range(200_000).groupBy(F.xxhash64("id").alias("key")).count(), "shuffled").count() == 200_000
+    left = {name for name in shuffles() - before if os.path.getsize(name) > 20_000}
+    assert not left
