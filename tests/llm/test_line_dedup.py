@@ -113,3 +113,19 @@ def test_steps_leave_no_shuffle_files(spark):
     assert stored(spark.range(200_000).groupBy(F.xxhash64("id").alias("key")).count(), "shuffled").count() == 200_000
     left = {name for name in shuffles() - before if os.path.getsize(name) > 20_000}
     assert not left
+
+
+def test_parities_differ_by_the_changed_words(spark):
+    rng = random.Random(3)
+    rows = []
+    for n in (5, 40, 200):
+        line = " ".join(sentence(rng, n))
+        rows += [(line, reworded(rng, line))]
+
+    def parities(name):
+        return line_dedup.word_parities(F.split(name, " ")).alias(name)
+
+    for (x, y), row in zip(rows, spark.createDataFrame(rows, "x string, y string").select(parities("x"), parities("y")).collect()):
+        differing = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(row.x, row.y))
+        assert differing <= 2 * distance(x.split(), y.split())
+        assert any(row.x[1:])
