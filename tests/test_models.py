@@ -354,6 +354,26 @@ def test_recommendations_are_the_best_unrated_items(spark, monkeypatch):
     assert got == want
 
 
+def test_users_are_scored_against_few_boxes(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BOX_ITEMS", 20)
+    rng = np.random.default_rng(5)
+    user_factors, item_factors = (rng.normal(size=(n, 3)).astype(np.float32) for n in (60, 3000))
+    users = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(user_factors)], "user_id bigint, user_factors array<float>")
+    items = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(item_factors)], "item_id bigint, item_factors array<float>")
+    scores = user_factors.astype(float) @ item_factors.astype(float).T
+    # Every user has rated what would suit them best.
+    rated = np.argsort(-scores, axis=1)[:, :30]
+    ratings = spark.createDataFrame([(u, int(i), 5.0) for u in range(60) for i in rated[u]], "user_id bigint, item_id bigint, rating double")
+    np.put_along_axis(scores, rated, -np.inf, axis=1)
+    scores[np.arange(60), np.arange(60)] = -np.inf
+    want = {(u, n + 1): int(i) for u in range(60) for n, i in enumerate(np.argsort(-scores[u])[:10])}
+    got = recommend.top_unrated(models.RatingModel(3, users, items), ratings).collect()
+    assert {(r["user_id"], r["rank"]): r["item_id"] for r in got} == want
+    boxed = recommend._boxed(items, 3)
+    chosen = recommend.promising_boxes(users.withColumn("n_rated", F.lit(30)), boxed, 3, 10)
+    assert chosen.count() < 60 * boxed.select("box").distinct().count() / 4
+
+
 def test_acceptance_study_judges_all_models_on_the_same_rows(spark, sf001, tmp_path):
     folder = str(tmp_path / "study")
     rows = {r["model"]: r for r in model_jobs.acceptance_study(spark, sf001, folder).collect()}
