@@ -83,6 +83,20 @@ def test_long_lines_may_differ_in_a_tenth_of_their_words(spark):
     assert sum(len(r.dropped_lines) for r in got) > 60
 
 
+def test_near_lines_share_one_of_few_keys(spark):
+    rng = random.Random(11)
+    pairs = []
+    for n in range(5, 150):
+        line = " ".join(sentence(rng, n))
+        for other in (reworded(rng, line), edited(rng, line)):
+            if min(len(line), len(other)) >= 30 and near(line, other, 2):
+                pairs.append((line, other))
+    keys = [line_dedup.line_keys(F.col(name)).alias(name) for name in ("x", "y")]
+    found = spark.createDataFrame(pairs, "x string, y string").select(*keys).collect()
+    assert all(set(row.x) & set(row.y) for row in found)
+    assert sum(len(row.x) for row in found) < sum(len(x.split()) for x, _ in pairs) / 3
+
+
 def test_text_without_spaces(spark):
     line = "".join(chr(0x4E00 + i * 7) for i in range(60))
     rows = [(1, line), (2, line[:20] + "一二三四" + line[24:]), (3, line[::-1])]
