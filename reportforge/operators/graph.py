triangle_counts_top: copy every edge once less when counting triangles

Symptom: the query wrote 80 MB of shuffle for 1.03 million links, most of it copies of edges.
Evidence: 66 of the 80 MB were 2,994,696 edge rows, three copies of each edge, with five group numbers on every row. Triangles within one or two vertex groups had cells of their own, so edges were sent there again.
Fix: two groups now share one cell with all their edges, and three groups keep only the edges between them. An edge is copied once per group but its own. A flag on the row replaces the two group numbers of its ends. The largest cell holds as many edges as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 398 s, shuffle 1.89 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 470 -> 573 MB; at 6 GB of input CPU 4062 -> 2927 s, shuffle 31.72 -> 20.74 GB, spill 11.88 -> 2.67 GB, read 1.44 -> 1.44 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 940 -> 776 MB; with hot keys, at 1 GB of input CPU 418 -> 364 s, shuffle 1.59 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 487 -> 587 MB.

@@ -17,8 +17,8 @@ Plan notes for large graphs:
 * Components use the large-star / small-star rounds of Kiveris et al.
   ("Connected Components in MapReduce and Beyond", 2014): the number of
   rounds grows with log(n), not with the diameter, so long chains converge.
-* Triangles are found among three groups of vertices at a time, so the shuffle
-  holds each edge once per group instead of every two-edge path.
+* Triangles are found among two or three groups of vertices at a time, so the
+  shuffle holds each edge less than once per group instead of every two-edge path.
 """
 
 from __future__ import annotations
@@ -318,27 +318,24 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
 
 
 def _cell_triangles(cell: pa.Table) -> pa.Table:
-    """(id, triangles) of the triangles whose three groups are the cell's.
+    """(id, triangles) of the triangles among the cell's edges, except those whose edges are all a ``copy``.
 
     Vertices are ranked by degree and every edge leads to the higher one, so few
     edges leave any vertex; two of them are a triangle if an edge joins their ends.
     """
     first, second = cell.column("a").to_numpy(), cell.column("b").to_numpy()
     ids, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
-    group = np.zeros(len(ids), np.int64)
-    group[ends] = np.concatenate([cell.column("ga").to_numpy(), cell.column("gb").to_numpy()])
     rank = np.empty(len(ids), np.int64)
     rank[np.argsort(np.bincount(ends), kind="stable")] = np.arange(len(ids))
     ends = np.sort(rank[ends].reshape(2, -1), axis=0)
-    keys = np.sort(ends[0] * len(ids) + ends[1])
+    keys = ends[0] * len(ids) + ends[1]
+    order = np.argsort(keys)
+    keys, copy = keys[order], cell.column("copy").to_numpy()[order]
     low, high = np.divmod(keys, len(ids))
     # How many later edges leave the same vertex, for every edge.
     later = np.searchsorted(low, low, side="right") - np.arange(len(low)) - 1
     paths = np.cumsum(later)
     counts = np.zeros(len(ids), np.int64)
-    want = np.sort([cell.column(name)[0].as_py() for name in ("g0", "g1", "g2")])
-    group_of = np.empty(len(ids), np.int64)
-    group_of[rank] = group
     start = 0
     while start < len(low):
         # A bounded number of two-edge paths at a time.
@@ -348,35 +345,46 @@ def _cell_triangles(cell: pa.Table) -> pa.Table:
         other = edge + step + 1
         closing = high[edge] * len(ids) + high[other]
         at = np.minimum(np.searchsorted(keys, closing), len(keys) - 1)
-        found = keys[at] == closing
+        # Edges that meet within one group have their third edge there too, so two tell.
+        found = (keys[at] == closing) & ~(copy[edge] & copy[other])
         corners = np.stack([low[edge[found]], high[edge[found]], high[other[found]]])
-        # A triangle within fewer groups turns up in several cells and counts in its own.
-        corners = corners[:, (np.sort(group_of[corners], axis=0) == want[:, None]).all(axis=0)]
         counts += np.bincount(corners.ravel(), minlength=len(ids))
         start = end
     counts = counts[rank]
     return pa.table({"id": ids[counts > 0], "triangles": counts[counts > 0]})
 
 
+def _cells(und: DataFrame, groups: int) -> DataFrame:
+    """(a, b, copy, g0, g1, g2): every edge once for each of the ``groups`` but that of ``a``.
+
+    Three groups form a cell with the edges between them, two groups one with all
+    their edges.  So every triangle lies in one cell, unless its corners share a
+    group: that group's own edges are in its cell with each other group, and in
+    all of these but one they are marked ``copy``.
+    """
+
+    def group(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(groups))
+
+    dealt = und.select("a", "b", group("a").alias("ga"), group("b").alias("gb"), F.explode(F.sequence(F.lit(1), F.lit(groups - 1))).alias("step"))
+    other = (F.col("ga") + F.col("step")) % groups
+    cell = F.array_sort(F.array_distinct(F.array("ga", "gb", other)))
+    copy = (F.col("ga") == F.col("gb")) & (F.col("step") > 1)
+    return dealt.select("a", "b", copy.alias("copy"), *[F.get(cell, F.lit(i)).alias(f"g{i}") for i in range(3)])
+
+
 def triangle_counts(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFrame:
     """Triangles through every vertex, ignoring direction, parallel edges and loops; zeros kept.
 
-    Vertices are dealt into groups, and every three groups form a cell with the edges
-    among them.  An edge is copied once per group, however many paths lead through
-    its ends, and a hub's edges are spread over all cells of its group.
+    Vertices are dealt into groups, and the triangles are counted in cells of two or
+    three groups.  An edge is copied less than once per group, however many paths lead
+    through its ends, and a hub's edges are spread over all cells of its group.
     """
     obs = Observation()
     und = durable(_canonical_undirected(edges).observe(obs, F.count(F.lit(1)).alias("m")))
-    # A cell holds about 6 / groups**2 of all edges.
+    # A cell holds at most about 6 / groups**2 of all edges.
     groups = max(LEAST_GROUPS, math.ceil(math.sqrt(6 * int(obs.get["m"] or 0) / cell_edges)))
-
-    def group(vertex: str) -> Column:
-        return F.pmod(F.xxhash64(vertex), F.lit(groups))
-
-    dealt = und.select("a", "b", group("a").alias("ga"), group("b").alias("gb"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("gc"))
-    cell = F.array_sort(F.array("ga", "gb", F.col("gc").cast("bigint")))
-    cells = dealt.select("a", "b", "ga", "gb", *[cell[i].alias(f"g{i}") for i in range(3)])
-    found = cells.groupBy("g0", "g1", "g2").applyInArrow(_cell_triangles, "id bigint, triangles bigint")
+    found = _cells(und, groups).groupBy("g0", "g1", "g2").applyInArrow(_cell_triangles, "id bigint, triangles bigint")
     per_vertex = found.groupBy("id").agg(F.sum("triangles").alias("triangles"))
     return graph_vertices(edges).join(per_vertex, "id", "left").select(
         "id", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")

@@ -177,6 +177,18 @@ def test_no_triangles_without_edges(spark):
     assert [tuple(r) for r in ops.triangle_counts(edges_frame(spark, [(1, 1)])).collect()] == [(1, 0)]
 
 
+@pytest.mark.parametrize("groups", [3, 6])
+def test_triangle_cells_hold_an_edge_less_than_once_per_group(spark, groups):
+    und = spark.createDataFrame(list(itertools.combinations(range(20), 2)), "b bigint, a bigint")
+    assert ops._cells(und, groups).count() == (groups - 1) * 190
+
+
+def test_triangles_with_missing_ends(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (1, None), (None, None), (4, None)]
+    got = {r["id"]: r["triangles"] for r in ops.triangle_counts(edges_frame(spark, pairs)).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 0, None: 0}
+
+
 def test_triangles_around_a_hub(spark):
     # a wheel: hub 0 joined to a 30-cycle; the hub lies on 30 triangles
     rim = [(i, i % 30 + 1) for i in range(1, 31)]
