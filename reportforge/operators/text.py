key_phrases: rule out most word pairs before joining the word counts

Symptom: the query wrote 189 MB of shuffle for 150,000 lines, although it returns 50 pairs.
Evidence: 65 MB were the counting of pairs. Nearly all of the rest was the 2.17 million counted pairs, shuffled and sorted once more to meet the counts of their first words and again for their second words.
Fix: a pair scores lower the more often its words occur apart. The counts of frequent words (at most 100,000, however large the corpus) are broadcast and give every pair a highest possible score. Pairs that can't reach the fiftieth best score found so far are dropped where they lie; the others get exact counts and scores as before.
Effect: at 1 GB of input CPU 446 -> 477 s, shuffle 1.80 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.69 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 1437 -> 1417 s, shuffle 8.37 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 3.36 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 513 -> 531 s, shuffle 1.80 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -49,6 +49,10 @@ POS_CODE_NAMES = {
 # Shortest word (code points) that the part-of-speech profile considers.
 MIN_WORD_LENGTH = 5
 
+# Key phrases: most words whose counts every task gets, and pairs scored first for each one wanted.
+FREQUENT_WORDS = 100_000
+TRIED_FIRST = 4
+
 
 def polarity_lexicon(word_lists: DataFrame) -> DataFrame:
     """(word, polarity) from the raw positive and negative word lists.
@@ -110,6 +114,10 @@ def key_phrases(lines: DataFrame, k: int = 50) -> DataFrame:
     ``score`` is the log-likelihood ratio of the pair's counts against those of its
     words apart, rounded to 4 decimals.  Pairs are counted once and stored; the counts
     of their words are sums over these, so no occurrence is shuffled twice.
+
+    The more often its words occur apart, the lower a pair scores.  So the counts of
+    frequent words, which are few, rule out most pairs where they lie, and only the
+    others meet the counts of all words.
     """
 
     def neighbours(t: Column) -> Column:
@@ -118,9 +126,9 @@ def key_phrases(lines: DataFrame, k: int = 50) -> DataFrame:
 
     found = lines.select(tokens(F.col("line")).alias("t")).select(F.inline(neighbours(F.col("t"))))
     pairs = durable(found.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
-    total = F.lit(float(pairs.agg(F.sum("n")).first()[0] or 1))
-    begins = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("r"))
-    ends = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("c"))
+    begins = durable(pairs.groupBy("first").agg(F.sum("n").cast("double").alias("r")))
+    ends = durable(pairs.groupBy("second").agg(F.sum("n").cast("double").alias("c")))
+    total = F.lit(begins.agg(F.sum("r")).first()[0] or 1.0)
     n, r, c = F.col("n"), F.col("r"), F.col("c")
 
     def term(observed: Column, expected: Column) -> Column:
@@ -132,9 +140,22 @@ def key_phrases(lines: DataFrame, k: int = 50) -> DataFrame:
         + term(c - n, (total - r) * c / total)
         + term(total - r - c + n, (total - r) * (total - c) / total)
     )
-    scored = pairs.join(begins, "first").join(ends, "second").filter(n > r * c / total)
-    rows = scored.select("first", "second", "n", F.round(score, 4).alias("score"))
-    return rows.orderBy(F.col("score").desc(), "first", "second").limit(k)
+
+    def best(some: DataFrame) -> DataFrame:
+        scored = some.select("first", "second", "n").join(begins, "first").join(ends, "second").filter(n > r * c / total)
+        rows = scored.select("first", "second", "n", F.round(score, 4).alias("score"))
+        return rows.orderBy(F.col("score").desc(), "first", "second").limit(k)
+
+    # No more than FREQUENT_WORDS words can have this share of all pairs.  Rarer ones count as if they stood in this pair only.
+    share = total / FREQUENT_WORDS
+    known = pairs.join(F.broadcast(begins.filter(r >= share)), "first", "left").join(F.broadcast(ends.filter(c >= share)), "second", "left")
+    known = known.withColumns({"r": F.coalesce(r, n), "c": F.coalesce(c, n)}).filter(n > r * c / total)
+    limits = known.select("first", "second", "n", score.alias("at_most"))
+    reached = best(limits.orderBy(F.col("at_most").desc()).limit(TRIED_FIRST * k)).collect()
+    # The margin of 1 is far above what rounding changes.
+    least = (reached[-1]["score"] if 0 < k == len(reached) else 0.0) - 1
+    # Stored, since Spark knows the size of stored rows and broadcasts them only if they are few.
+    return best(durable(limits.filter(F.col("at_most") >= least)))
 
 
 def token_counts(lines: DataFrame, min_len: int = 0) -> DataFrame:

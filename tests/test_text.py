@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from reportforge.functions.text import is_palindrome, tokens
 from reportforge.operators import text as ops
+from reportforge.session import durable
 from reportforge.sources.text import read_word_lists
+from tests.conftest import assert_same_rows
 
 
 def test_word_list_files_feed_the_lexicons(spark, tmp_path):
@@ -69,3 +74,21 @@ def test_key_phrases_of_few_lines(spark):
     lines = [("a", 1, "New York is New York"), ("a", 2, "york"), ("a", 3, ""), ("b", 1, "is it New")]
     got = {(r["first"], r["second"]): r["n"] for r in ops.key_phrases(spark.createDataFrame(lines, schema)).collect()}
     assert got[("New", "York")] == 2 and ("York", "New") not in got
+
+
+@pytest.mark.parametrize("frequent_words", [100_000, 30])
+def test_key_phrases_rule_out_most_pairs_early(spark, tmp_path, monkeypatch, frequent_words):
+    rnd = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    text = [rnd.choices(words, [1 / (i + 1) for i in range(300)], k=12) for _ in range(500)]
+    # Sixty set phrases, and missing and repeated lines.
+    rows = [("a", i, " ".join([*line, f"new{i % 60}", f"york{i % 60}"])) for i, line in enumerate(text)]
+    rows += [*rows[:20], ("b", 1, None), ("b", 2, " "), ("b", 3, "w1")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    lines.write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    stored = []
+    monkeypatch.setattr(ops, "FREQUENT_WORDS", frequent_words)
+    monkeypatch.setattr(ops, "durable", lambda df: stored.append(durable(df)) or stored[-1])
+    assert_same_rows(ops.key_phrases(lines), str(tmp_path), ops.KEY_PHRASES_SQL)
+    pairs, left = stored[0].count(), stored[-1].count()
+    assert 50 <= left < pairs / 5
