triangle_counts_all: send every edge copy with one cell number

Symptom: most of the shuffle for counting triangles was group numbers, not edges.
Evidence: every copy of an edge carried three group numbers beside the edge, and each was worked out from a sorted array of its own.
Fix: the groups of a cell are combined into one number with plain arithmetic, and the copies are grouped by it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 314 s, shuffle 1.89 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 470 -> 573 MB; at 6 GB of input CPU 3085 -> 2363 s, shuffle 31.72 -> 20.75 GB, spill 11.85 -> 2.67 GB, read 1.44 -> 1.44 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 940 -> 776 MB; with hot keys, at 1 GB of input CPU 341 -> 300 s, shuffle 1.59 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 487 -> 587 MB.

@@ -355,22 +355,26 @@ def _cell_triangles(cell: pa.Table) -> pa.Table:
 
 
 def _cells(und: DataFrame, groups: int) -> DataFrame:
-    """(a, b, copy, g0, g1, g2): every edge once for each of the ``groups`` but that of ``a``.
+    """(a, b, copy, cell): every edge once for each of the ``groups`` but that of ``a``.
 
     Three groups form a cell with the edges between them, two groups one with all
     their edges.  So every triangle lies in one cell, unless its corners share a
     group: that group's own edges are in its cell with each other group, and in
-    all of these but one they are marked ``copy``.
+    all of these but one they are marked ``copy``.  ``cell`` is one number, since
+    every copy carries it through the shuffle.
     """
 
     def group(vertex: str) -> Column:
         return F.pmod(F.xxhash64(vertex), F.lit(groups))
 
     dealt = und.select("a", "b", group("a").alias("ga"), group("b").alias("gb"), F.explode(F.sequence(F.lit(1), F.lit(groups - 1))).alias("step"))
-    other = (F.col("ga") + F.col("step")) % groups
-    cell = F.array_sort(F.array_distinct(F.array("ga", "gb", other)))
+    met = dealt.withColumn("gc", (F.col("ga") + F.col("step")) % groups)
+    low, high = F.least("ga", "gb", "gc"), F.greatest("ga", "gb", "gc")
+    middle = F.col("ga") + F.col("gb") + F.col("gc") - low - high
+    # With two groups only, the middle one is the lower one or the higher one; both mean the same cell.
+    middle = F.when(middle == high, low).otherwise(middle)
     copy = (F.col("ga") == F.col("gb")) & (F.col("step") > 1)
-    return dealt.select("a", "b", copy.alias("copy"), *[F.get(cell, F.lit(i)).alias(f"g{i}") for i in range(3)])
+    return met.select("a", "b", copy.alias("copy"), ((high * groups + middle) * groups + low).alias("cell"))
 
 
 def triangle_counts(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFrame:
@@ -384,7 +388,7 @@ def triangle_counts(edges: DataFrame, cell_edges: int = CELL_EDGES) -> DataFrame
     und = durable(_canonical_undirected(edges).observe(obs, F.count(F.lit(1)).alias("m")))
     # A cell holds at most about 6 / groups**2 of all edges.
     groups = max(LEAST_GROUPS, math.ceil(math.sqrt(6 * int(obs.get["m"] or 0) / cell_edges)))
-    found = _cells(und, groups).groupBy("g0", "g1", "g2").applyInArrow(_cell_triangles, "id bigint, triangles bigint")
+    found = _cells(und, groups).groupBy("cell").applyInArrow(_cell_triangles, "id bigint, triangles bigint")
     per_vertex = found.groupBy("id").agg(F.sum("triangles").alias("triangles"))
     return graph_vertices(edges).join(per_vertex, "id", "left").select(
         "id", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")

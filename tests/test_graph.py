@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
@@ -179,8 +180,12 @@ def test_no_triangles_without_edges(spark):
 
 @pytest.mark.parametrize("groups", [3, 6])
 def test_triangle_cells_hold_an_edge_less_than_once_per_group(spark, groups):
-    und = spark.createDataFrame(list(itertools.combinations(range(20), 2)), "b bigint, a bigint")
-    assert ops._cells(und, groups).count() == (groups - 1) * 190
+    und = spark.createDataFrame(list(itertools.combinations(range(40), 2)), "b bigint, a bigint")
+    cells = ops._cells(und, groups)
+    assert cells.count() == (groups - 1) * 780
+    # One number tells apart every two and every three groups, and goes with the edge alone.
+    assert cells.columns == ["a", "b", "copy", "cell"]
+    assert cells.select("cell").distinct().count() == math.comb(groups, 2) + math.comb(groups, 3)
 
 
 def test_triangles_with_missing_ends(spark):
